@@ -66,7 +66,11 @@ def read_raw(spark: SparkSession, path: str, name: str, fmt: str = "parquet") ->
     else:
         as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in SCHEMAS[name].fields])
         reader = spark.read.schema(as_text)
-        df = reader.option("header", "true").csv(path) if fmt == "csv" else reader.json(path)
+        if fmt == "csv":
+            reader = reader.option("header", "true").option("ignoreLeadingWhiteSpace", "false")
+            df = reader.option("ignoreTrailingWhiteSpace", "false").csv(path)
+        else:
+            df = reader.json(path)
     return df.withColumn("_source_file", F.input_file_name())
 
 
