@@ -76,10 +76,10 @@ def test_top_entry_pages(spark, t):
 
 def test_orders_against_converting_sessions(spark, t):
     kw = {"window": TimeWindow()}
-    q15 = {(r[0], r[1]): (r[2], r[3]) for r in R.conversion_by_device_source(spark, t, **kw).collect()}
-    q16 = {(r[0], r[1]): (r[2], r[3]) for r in R.converting_sessions_by_device_source(spark, t, **kw).collect()}
-    assert q15[("desktop", "gsearch")] == (2, 4)
-    assert q16[("desktop", "gsearch")] == (1, 4)
+    orders = {(r[0], r[1]): (r[2], r[3]) for r in R.conversion_by_device_source(spark, t, **kw).collect()}
+    converting = {(r[0], r[1]): (r[2], r[3]) for r in R.converting_sessions_by_device_source(spark, t, **kw).collect()}
+    assert orders[("desktop", "gsearch")] == (2, 4)
+    assert converting[("desktop", "gsearch")] == (1, 4)
 
 
 def test_sunday_weeks_do_not_split_at_new_year(spark, t):

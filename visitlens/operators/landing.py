@@ -19,38 +19,63 @@ from visitlens.functions.exprs import TimeWindow, ratio_half_up, week_start_mond
 from visitlens.operators.columns import AT, PID, SID, URL
 
 
-def landing_summary(pageviews: DataFrame, window: TimeWindow | None = None, *, depth: bool = False) -> DataFrame:
+def landing_summary(
+    pageviews: DataFrame,
+    window: TimeWindow | None = None,
+    *,
+    depth: bool = False,
+    bounce: bool = True,
+) -> DataFrame:
     """One row per session of ``pageviews``.
 
     Columns:
 
     * ``min_pageview_id``: smallest view id among the views in ``window``
-      (all views when ``window`` is None); NULL if the session has none there
+      (all views when ``window`` is None); sessions without a view there are
+      absent
     * ``landing_page``: the URL of that view, as stored (may be NULL)
     * ``first_view_at``: earliest ``created_at`` among the views in ``window``
-    * ``is_bounce``: 1 if the session has exactly one distinct view over all
-      of ``pageviews``, ignoring ``window``; 0 otherwise
+    * ``is_bounce`` (when ``bounce``): 1 if the session has exactly one
+      distinct view over all of ``pageviews``, ignoring ``window``; else 0
     * ``pageview_count`` (when ``depth``): distinct views over all of ``pageviews``
 
     Bounce uses ``min(id) == max(id)``, which ignores repeated rows and needs
-    no distinct count, so the plan has a single shuffle.  ``depth=True`` adds a
+    no distinct count.  Without a window everything is one aggregation with
+    one shuffle.  With a window, the landing comes from the window's views
+    only, so the time filter reaches the Parquet scan (row groups outside the
+    window are skipped); the all-time bounce flag is a separate aggregate on
+    the two narrow id columns, joined one-to-one.  ``depth=True`` adds a
     distinct count and with it a second, evenly spread shuffle on
     (session, view id).
     """
-    in_window = window.contains(F.col(AT)) if window is not None else F.lit(True)
-    win_pid = F.when(in_window, F.col(PID))
-    aggs = [
-        F.min(win_pid).alias("min_pageview_id"),
-        F.min_by(F.col(URL), win_pid).alias("landing_page"),
-        F.min(F.when(in_window, F.col(AT))).alias("first_view_at"),
-        (F.min(PID) == F.max(PID)).cast("int").alias("is_bounce"),
-    ]
+    if window is None:
+        aggs = [
+            F.min(PID).alias("min_pageview_id"),
+            F.min_by(F.col(URL), F.col(PID)).alias("landing_page"),
+            F.min(AT).alias("first_view_at"),
+        ]
+        if bounce:
+            aggs.append((F.min(PID) == F.max(PID)).cast("int").alias("is_bounce"))
+        if depth:
+            aggs.append(F.count_distinct(F.col(PID)).alias("pageview_count"))
+        return pageviews.groupBy(SID).agg(*aggs)
+    landed = (
+        pageviews.where(window.contains(F.col(AT)))
+        .groupBy(SID)
+        .agg(
+            F.min(PID).alias("min_pageview_id"),
+            F.min_by(F.col(URL), F.col(PID)).alias("landing_page"),
+            F.min(AT).alias("first_view_at"),
+        )
+    )
+    if not (bounce or depth):
+        return landed
+    aggs = []
+    if bounce:
+        aggs.append((F.min(PID) == F.max(PID)).cast("int").alias("is_bounce"))
     if depth:
         aggs.append(F.count_distinct(F.col(PID)).alias("pageview_count"))
-    out = pageviews.groupBy(SID).agg(*aggs)
-    if window is not None:
-        out = out.where(F.col("min_pageview_id").isNotNull())
-    return out
+    return landed.join(pageviews.groupBy(SID).agg(*aggs), SID, "inner")
 
 
 def first_pageview(pageviews: DataFrame) -> DataFrame:

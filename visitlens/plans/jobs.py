@@ -16,7 +16,7 @@ from visitlens.plans import reports
 from visitlens.sources import storage
 from visitlens.sources.tables import Tables
 
-# The 26 original analyses, in the order the shop ran them.
+# The shop's 26 standard reports, in the order it reviews them.
 SUITE = (
     ("lander_test_bounce", reports.lander_test_bounce),
     ("weekly_bounce", reports.weekly_bounce),
@@ -70,7 +70,7 @@ def session_facts(spark: SparkSession, source, *, target: str | None = None) ->
 
 
 def report_suite(spark: SparkSession, source, *, target: str | None = None) -> DataFrame:
-    """Write each of the 26 original reports as its own table; return (report, row_count).
+    """Write each of the 26 standard reports as its own table; return (report, row_count).
 
     Reports already committed under ``target`` by an earlier, interrupted
     run are not recomputed, so a restart never doubles or half-writes a

@@ -2,7 +2,7 @@
 
 Every report is a function ``(spark, source, **params) -> DataFrame`` where
 ``source`` is a table folder or a :class:`~visitlens.sources.tables.Tables`.
-The defaults are the periods and pages of the shop's original analyses (the
+The defaults are the periods and pages of the shop's past tests and reviews (the
 2012 lander test, the 2012 billing-page test, January 2014, ...); every one
 of them can be changed by keyword.  Reports trigger no Spark action.
 
@@ -280,7 +280,7 @@ def billing_page_test(
 ) -> DataFrame:
     """Sessions exposed to each billing page and how many reached the thank-you page.
 
-    ``bounce_rate_percent`` keeps the original analysis's formula,
+    ``bounce_rate_percent`` keeps the formula of the shop's earlier billing reports,
     ``total - completed / total`` (operator precedence made it so), rounded
     half up to 4 places; ``abandon_rate_percent`` is the intended
     ``100 * (total - completed) / total`` to 2 places.
@@ -530,7 +530,7 @@ def lander_test_conversion(
     No page list applies, so sessions already under way can land on any page.
     """
     t = _tables(spark, source)
-    landed = landing_summary(t.pageviews, window).select(SID, "landing_page")
+    landed = landing_summary(t.pageviews, window, bounce=False).select(SID, "landing_page")
     tagged = _tagged(t.sessions, utm_source, utm_campaign).select(SID)
     rows = landed.join(tagged, SID, "inner")
     return (
@@ -543,7 +543,7 @@ def lander_test_conversion(
 def landing_page_conversion(spark: SparkSession, source) -> DataFrame:
     """All-time conversion percentage per landing page, all traffic with views."""
     t = _tables(spark, source)
-    landed = landing_summary(t.pageviews).select(SID, "landing_page")
+    landed = landing_summary(t.pageviews, bounce=False).select(SID, "landing_page")
     rows = landed.join(t.sessions.select(SID), SID, "inner")
     return (
         conversion(rows, t.orders, ["landing_page"], names=("sessions", "orders", "cvr_percent"), places=2, scale=100)
@@ -684,10 +684,17 @@ def orphan_pageviews(spark: SparkSession, source) -> DataFrame:
 
 
 def orders_without_session(spark: SparkSession, source) -> DataFrame:
-    """Orders whose session id is NULL or unknown to the sessions table, once each."""
+    """Orders whose session id is NULL or unknown to the sessions table, once each.
+
+    Orders with a NULL session id cannot match any session, so they bypass
+    the anti join instead of piling up in the one task that NULL keys hash
+    to.
+    """
     t = _tables(spark, source)
-    orphans = t.orders.join(t.sessions.select(SID), SID, "left_anti")
-    return orphans.dropDuplicates(["order_id"]).select("order_id", SID, AT, "price_usd")
+    cols = ["order_id", SID, AT, "price_usd"]
+    unknown = t.orders.where(F.col(SID).isNotNull()).select(*cols).join(t.sessions.select(SID), SID, "left_anti")
+    missing = t.orders.where(F.col(SID).isNull()).select(*cols)
+    return unknown.select(*cols).unionByName(missing).dropDuplicates(["order_id"])
 
 
 # ---------------------------------------------------------------- per-session facts
@@ -695,7 +702,7 @@ def orders_without_session(spark: SparkSession, source) -> DataFrame:
 
 def session_facts_frame(t: Tables) -> DataFrame:
     """One enriched row per session of the sessions table (see :func:`session_facts`)."""
-    views = landing_summary(t.pageviews, depth=True).select(SID, "landing_page", "pageview_count")
+    views = landing_summary(t.pageviews, depth=True, bounce=False).select(SID, "landing_page", "pageview_count")
     rows = with_orders(
         t.sessions.select(SID, AT, "utm_source", "utm_campaign", "device_type", "http_referer"),
         t.orders,
@@ -715,3 +722,135 @@ def session_facts_frame(t: Tables) -> DataFrame:
         (count == 1).cast("int").alias("is_bounce"),
         F.col("order_count").cast("long").alias("order_count"),
     )
+
+
+# ---------------------------------------------------------------- revenue
+
+# Money is summed as decimal(38,2), so totals are exact whatever the row order.
+MONEY = "decimal(38,2)"
+
+
+def _distinct_orders(orders: DataFrame) -> DataFrame:
+    """One row per order id (repeated rows are exact copies)."""
+    return orders.dropDuplicates(["order_id"])
+
+
+def _revenue_per_session(orders: DataFrame) -> DataFrame:
+    return (
+        _distinct_orders(orders.where(F.col(SID).isNotNull()))
+        .groupBy(SID)
+        .agg(F.count(F.lit(1)).alias("_orders"), F.sum(F.col("price_usd").cast(MONEY)).alias("_revenue"))
+    )
+
+
+def _per_session_value(revenue, sessions) -> "F.Column":
+    """Revenue per session, rounded half up to cents from the exact decimal quotient."""
+    return F.round(revenue / F.nullif(sessions, F.lit(0)).cast("decimal(38,0)"), 2).cast("double")
+
+
+def lander_test_revenue(
+    spark: SparkSession,
+    source,
+    *,
+    window: TimeWindow = LANDER_TEST,
+    pages: Sequence[str] = LANDER_PAGES,
+    utm_source: str = "gsearch",
+    utm_campaign: str = "nonbrand",
+) -> DataFrame:
+    """Revenue per session of each landing page in a landing-page test.
+
+    Landing pages as in :func:`lander_test_bounce`; revenue is the sum of
+    ``price_usd`` over the distinct orders of those sessions, placed at any time.
+    """
+    t = _tables(spark, source)
+    landed = landing_summary(t.pageviews, window, bounce=False).select(SID, "landing_page")
+    tagged = _tagged(t.sessions, utm_source, utm_campaign).select(SID)
+    rows = (
+        landed.join(tagged, SID, "inner")
+        .where(F.col("landing_page").isin(*pages))
+        .join(_revenue_per_session(t.orders), SID, "left")
+    )
+    return (
+        rows.groupBy("landing_page")
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.coalesce(F.sum("_orders"), F.lit(0)).cast("long").alias("orders"),
+            F.coalesce(F.sum("_revenue"), F.lit(0).cast(MONEY)).alias("_rev"),
+        )
+        .select(
+            "landing_page",
+            "sessions",
+            "orders",
+            F.col("_rev").cast("double").alias("revenue"),
+            _per_session_value(F.col("_rev"), F.col("sessions")).alias("revenue_per_session"),
+        )
+        .orderBy(F.desc("revenue_per_session"), "landing_page")
+    )
+
+
+def billing_test_revenue(
+    spark: SparkSession,
+    source,
+    *,
+    until: str = "2012-11-10",
+    min_pageview_id: int = 53550,
+    variants: dict[str, int] | None = None,
+) -> DataFrame:
+    """Revenue per exposed session for each billing page of the billing-page test.
+
+    Exposures as in :func:`billing_page_test`; a session exposed to both pages
+    counts for both.  Revenue sums the distinct orders of the exposed sessions.
+    """
+    t = _tables(spark, source)
+    exposure = TimeWindow.until(until).contains(F.col(AT)) & (F.col(PID) >= F.lit(min_pageview_id))
+    items = list((variants or BILLING_VARIANTS).items())
+    per_session = t.pageviews.groupBy(SID).agg(
+        *[
+            F.max(F.when((F.col(URL) == url) & exposure, F.lit(1)).otherwise(F.lit(0))).alias(f"_v{i}")
+            for i, (url, _) in enumerate(items)
+        ]
+    )
+    exposed = per_session.select(
+        SID, F.explode(F.array(*[F.when(F.col(f"_v{i}") == 1, F.lit(v)) for i, (_, v) in enumerate(items)])).alias("bill_version")
+    ).where(F.col("bill_version").isNotNull())
+    rows = exposed.join(_revenue_per_session(t.orders), SID, "left")
+    return (
+        rows.groupBy("bill_version")
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.coalesce(F.sum("_orders"), F.lit(0)).cast("long").alias("orders"),
+            F.coalesce(F.sum("_revenue"), F.lit(0).cast(MONEY)).alias("_rev"),
+        )
+        .select(
+            F.col("bill_version").cast("int").alias("bill_version"),
+            "sessions",
+            "orders",
+            F.col("_rev").cast("double").alias("revenue"),
+            _per_session_value(F.col("_rev"), F.col("sessions")).alias("revenue_per_billing_session"),
+        )
+        .orderBy("bill_version")
+    )
+
+
+def monthly_product_sales(spark: SparkSession, source) -> DataFrame:
+    """Orders, items, revenue and margin per month of order time and primary product."""
+    t = _tables(spark, source)
+    orders = _distinct_orders(t.orders)
+    return (
+        orders.groupBy(month_label(AT).alias("years_months"), "primary_product_id")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.sum("items_purchased").cast("long").alias("items"),
+            F.sum(F.col("price_usd").cast(MONEY)).alias("_rev"),
+            F.sum(F.col("cogs_usd").cast(MONEY)).alias("_cogs"),
+        )
+        .select(
+            "years_months",
+            "primary_product_id",
+            "orders",
+            "items",
+            F.col("_rev").cast("double").alias("revenue"),
+            (F.col("_rev") - F.col("_cogs")).cast("double").alias("margin"),
+        )
+        .orderBy("years_months", "primary_product_id")
+    )
