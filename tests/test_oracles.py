@@ -7,14 +7,21 @@ from compare import diff, duck, rows_of_duck, rows_of_spark, same_rows
 
 from visitlens.plans import jobs, reports
 from visitlens.plans.sql import oracle_queries
+from visitlens.sources import load
+from visitlens.streaming import streams
 
 ORACLES = oracle_queries()
+# Jobs that write tables take a target folder; reports do not.
+WRITERS = (jobs, load, streams)
 
 
-def _build(name):
+def _build(name, spark, folder, scratch):
     if hasattr(reports, name):
-        return getattr(reports, name)
-    return getattr(jobs, name)
+        return getattr(reports, name)(spark, folder)
+    for module in WRITERS:
+        if hasattr(module, name):
+            return getattr(module, name)(spark, folder, target=scratch)
+    raise LookupError(name)
 
 
 @pytest.fixture(scope="module")
@@ -24,8 +31,7 @@ def con(sf001):
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
 def test_matches_oracle(spark, sf001, con, scratch, name):
-    build = _build(name)
-    df = build(spark, sf001, target=scratch) if name == "session_facts" else build(spark, sf001)
+    df = _build(name, spark, sf001, scratch)
     cols, want = rows_of_duck(con, ORACLES[name])
     got = rows_of_spark(df)
     assert list(df.columns) == cols
