@@ -7,6 +7,7 @@ the next start: committed tables are skipped, the rest are written again.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,23 +70,31 @@ def session_facts(spark: SparkSession, source, *, target: str | None = None) ->
     return spark.read.parquet(path)
 
 
-def report_suite(spark: SparkSession, source, *, target: str | None = None) -> DataFrame:
+def report_suite(
+    spark: SparkSession, source, *, target: str | None = None, parallel: int = 4
+) -> DataFrame:
     """Write each of the 26 standard reports as its own table; return (report, row_count).
 
     Reports already committed under ``target`` by an earlier, interrupted
     run are not recomputed, so a restart never doubles or half-writes a
-    report.  Row counts are read from the written tables.
+    report.  Up to ``parallel`` reports are written at once: they are
+    independent Spark jobs, and running several keeps a large cluster busy
+    while one of them is in a small final stage.  Row counts are read from
+    the written tables.
     """
     root = _target(spark, "report_suite", source, target)
     tables = Tables.of(spark, source)
-    counts = []
-    for name, build in SUITE:
-        path = storage.write_once(build(spark, tables), f"{root}/{name}")
-        counts.append(
-            spark.read.parquet(path)
-            .agg(F.count(F.lit(1)).alias("row_count"))
-            .select(F.lit(name).alias("report"), "row_count")
-        )
+
+    def write(item):
+        name, build = item
+        return name, storage.write_once(build(spark, tables), f"{root}/{name}")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        written = list(pool.map(write, SUITE))
+    counts = [
+        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report"), "row_count")
+        for name, path in written
+    ]
     return reduce(DataFrame.unionByName, counts)
 
 

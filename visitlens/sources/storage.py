@@ -17,9 +17,11 @@ behind for the operator to inspect or clean up.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,9 +46,25 @@ def fingerprint(text: str) -> str:
     return hashlib.sha256(text.encode("utf-8")).hexdigest()[:16]
 
 
+@functools.cache
+def code_version() -> str:
+    """Fingerprint of this library's source, so that results of other code are never resumed."""
+    h = hashlib.sha256()
+    package = Path(__file__).resolve().parent.parent
+    for path in sorted(package.rglob("*")):
+        if path.suffix in (".py", ".sql"):
+            h.update(str(path.relative_to(package)).encode())
+            h.update(path.read_bytes())
+    return h.hexdigest()[:12]
+
+
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
-    """A stable folder for ``job`` over the input ``source`` (reruns find it again)."""
-    return f"{work_root(spark)}/visitlens/{job}/{fingerprint(source)}"
+    """A stable folder for ``job`` over the input ``source``.
+
+    Reruns of the same code over the same input find it again and resume; a
+    changed library gets a new folder.
+    """
+    return f"{work_root(spark)}/visitlens/{job}/{fingerprint(source)}-{code_version()}"
 
 
 def _fs(spark: SparkSession, path: str):
