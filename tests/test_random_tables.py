@@ -104,3 +104,23 @@ def test_random_log_matches_oracle(spark, folder, con, scratch, name):
     got = rows_of_spark(df)
     assert list(df.columns) == cols
     assert same_rows(got, want), diff(got, want)
+
+
+@pytest.fixture(scope="module")
+def with_summary(spark, folder):
+    import dataclasses
+
+    from visitlens.operators.landing import session_view_summary
+    from visitlens.sources.tables import Tables
+
+    t = Tables.read(spark, folder)
+    return dataclasses.replace(t, session_views=session_view_summary(t.pageviews).cache())
+
+
+@pytest.mark.parametrize("name", sorted(n for n in ORACLES if hasattr(reports, n)))
+def test_reports_from_shared_summary_match_oracle(spark, with_summary, con, name):
+    df = getattr(reports, name)(spark, with_summary)
+    cols, want = rows_of_duck(con, ORACLES[name])
+    got = rows_of_spark(df)
+    assert list(df.columns) == cols
+    assert same_rows(got, want), diff(got, want)

@@ -11,6 +11,8 @@ sessions table come afterwards and are one-to-one.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -78,6 +80,44 @@ def landing_summary(
     return landed.join(pageviews.groupBy(SID).agg(*aggs), SID, "inner")
 
 
+# Pages whose visit the per-session summary records: the checkout steps, both
+# billing pages and the second landing page.
+SUMMARY_PAGES = (
+    "/products",
+    "/the-original-mr-fuzzy",
+    "/cart",
+    "/shipping",
+    "/billing",
+    "/billing-2",
+    "/thank-you-for-your-order",
+    "/lander-2",
+)
+
+
+def seen_column(url: str) -> str:
+    """Name of the summary column telling whether a session viewed ``url``."""
+    return "seen_" + re.sub(r"[^a-z0-9]+", "_", url.strip("/").lower())
+
+
+def session_view_summary(pageviews: DataFrame, pages: tuple[str, ...] = SUMMARY_PAGES) -> DataFrame:
+    """Everything most reports need from pageviews, one row per session with views.
+
+    Columns: ``min_pageview_id``, ``landing_page`` (its URL),
+    ``first_view_at``, ``pageview_count`` (distinct views), ``is_bounce`` and
+    a 0/1 ``seen_<page>`` column per page of ``pages``.  Computed in one pass;
+    a job that runs many reports writes it once and reads it back instead of
+    scanning and shuffling every view again.
+    """
+    out = pageviews.groupBy(SID).agg(
+        F.min(PID).alias("min_pageview_id"),
+        F.min_by(F.col(URL), F.col(PID)).alias("landing_page"),
+        F.min(AT).alias("first_view_at"),
+        F.count_distinct(F.col(PID)).alias("pageview_count"),
+        *[F.max(F.when(F.col(URL) == page, F.lit(1)).otherwise(F.lit(0))).alias(seen_column(page)) for page in pages],
+    )
+    return out.withColumn("is_bounce", (F.col("pageview_count") == 1).cast("int"))
+
+
 def first_pageview(pageviews: DataFrame) -> DataFrame:
     """Each session's first view by id, its URL, its earliest view time and that week's Monday.
 

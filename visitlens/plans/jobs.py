@@ -7,12 +7,14 @@ the next start: committed tables are skipped, the rest are written again.
 
 from __future__ import annotations
 
+import dataclasses
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitlens.operators.landing import session_view_summary
 from visitlens.plans import reports
 from visitlens.sources import storage
 from visitlens.sources.tables import Tables
@@ -79,11 +81,15 @@ def report_suite(
     run are not recomputed, so a restart never doubles or half-writes a
     report.  Up to ``parallel`` reports are written at once: they are
     independent Spark jobs, and running several keeps a large cluster busy
-    while one of them is in a small final stage.  Row counts are read from
-    the written tables.
+    while one of them is in a small final stage.  The per-session pageview
+    summary is computed and written once, and the reports that need no more
+    than per-session facts read it instead of scanning every view again.
+    Row counts are read from the written tables.
     """
     root = _target(spark, "report_suite", source, target)
     tables = Tables.of(spark, source)
+    summary = storage.write_once(session_view_summary(tables.pageviews), f"{root}/_session_views")
+    tables = dataclasses.replace(tables, session_views=spark.read.parquet(summary))
 
     def write(item):
         name, build = item

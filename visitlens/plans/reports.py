@@ -36,13 +36,13 @@ from visitlens.functions.exprs import (
 from visitlens.operators.columns import AT, CHECKOUT_STEPS, PID, SID, URL
 from visitlens.operators.funnel import funnel_counts, funnel_flags, funnel_rates, variant_completion
 from visitlens.operators.landing import (
+    SUMMARY_PAGES,
     bounce_rate,
-    bounced_sessions as _bounced_sessions,
-    first_pageview as _first_pageview,
     landing_by_time,
     landing_mismatch,
     landing_summary,
     page_popularity,
+    seen_column,
     session_depth,
 )
 from visitlens.operators.traffic import (
@@ -90,6 +90,46 @@ def _in(window: TimeWindow | None) -> "F.Column":
     return window.contains(F.col(AT)) if window is not None else F.lit(True)
 
 
+# Per-session pageview facts, from the shared summary when the caller computed
+# one (see Tables.session_views), else straight from the pageviews.
+
+
+def _views(t: Tables) -> DataFrame:
+    """All-time: min_pageview_id, landing_page, first_view_at, is_bounce per session with views."""
+    if t.session_views is not None:
+        return t.session_views.select(SID, "min_pageview_id", "landing_page", "first_view_at", "is_bounce")
+    return landing_summary(t.pageviews)
+
+
+def _depth(t: Tables, name: str) -> DataFrame:
+    if t.session_views is not None:
+        return t.session_views.select(SID, F.col("pageview_count").alias(name))
+    return session_depth(t.pageviews, name)
+
+
+def _window_landing(t: Tables, window: TimeWindow) -> DataFrame:
+    """Landing among the views in ``window``, with the all-time bounce flag."""
+    landed = landing_summary(t.pageviews, window, bounce=False)
+    return landed.join(_views(t).select(SID, "is_bounce"), SID, "inner")
+
+
+def _urls(urls) -> list[str]:
+    return [urls] if isinstance(urls, str) else list(urls)
+
+
+def _flags(t: Tables, steps, suffix: str = "_made_it", *, landing: bool = False) -> DataFrame:
+    """Per-session 0/1 step flags, from the summary when it records every step's pages."""
+    summary = t.session_views
+    if summary is not None and all(u in SUMMARY_PAGES for _, urls in steps for u in _urls(urls)):
+        cols = []
+        for stem, urls in steps:
+            seen = [F.col(seen_column(u)) for u in _urls(urls)]
+            cols.append((F.greatest(*seen) if len(seen) > 1 else seen[0]).alias(f"{stem}{suffix}"))
+        extra = ["landing_page"] if landing else []
+        return summary.select(SID, *cols, *extra)
+    return funnel_flags(t.pageviews, steps, suffix, landing=landing)
+
+
 # ---------------------------------------------------------------- landing pages and bounce
 
 
@@ -110,7 +150,7 @@ def lander_test_bounce(
     bounce is a session with one view over all time.
     """
     t = _tables(spark, source)
-    landed = landing_summary(t.pageviews, window)
+    landed = _window_landing(t, window)
     tagged = _tagged(t.sessions, utm_source, utm_campaign).select(SID)
     rows = landed.join(tagged, SID, "inner").where(F.col("landing_page").isin(*pages))
     return (
@@ -121,7 +161,7 @@ def lander_test_bounce(
 
 
 def _weekly_lander_bounce(t: Tables, window, pages, utm_source, utm_campaign, by: list[str]) -> DataFrame:
-    landed = landing_summary(t.pageviews, window).withColumn("week_start", week_start_monday("first_view_at"))
+    landed = _window_landing(t, window).withColumn("week_start", week_start_monday("first_view_at"))
     tagged = _tagged(t.sessions, utm_source, utm_campaign).select(SID)
     rows = landed.join(tagged, SID, "inner").where(F.col("landing_page").isin(*pages))
     return bounce_rate(rows, by, places=2, scale=100)
@@ -169,7 +209,7 @@ def landing_page_bounce(spark: SparkSession, source, *, window: TimeWindow = JAN
     """
     t = _tables(spark, source)
     chosen = t.sessions.where(_in(window)).select(SID)
-    rows = landing_summary(t.pageviews).join(chosen, SID, "inner")
+    rows = _views(t).join(chosen, SID, "inner")
     return (
         bounce_rate(rows, ["landing_page"], places=4, scale=1, names=("sessions", "bounced_sessions", "bounce_rate"))
         .select("landing_page", "sessions", "bounced_sessions", "bounce_rate")
@@ -181,7 +221,7 @@ def bounce_by_channel_group(spark: SparkSession, source) -> DataFrame:
     """All-time bounce rate per traffic channel group, over sessions with views."""
     t = _tables(spark, source)
     sessions = t.sessions.select(SID, channel_group().alias("channel_group"))
-    rows = landing_summary(t.pageviews).select(SID, "is_bounce").join(sessions, SID, "inner")
+    rows = _views(t).select(SID, "is_bounce").join(sessions, SID, "inner")
     return bounce_rate(
         rows, ["channel_group"], places=2, scale=100, names=("sessions", "bounced_sessions", "bounce_rate_percent")
     ).select("channel_group", "sessions", "bounced_sessions", "bounce_rate_percent")
@@ -196,7 +236,7 @@ def top_pages(spark: SparkSession, source) -> DataFrame:
 def pageviews_per_session(spark: SparkSession, source) -> DataFrame:
     """Distinct views of each session that has views (known to the sessions table or not)."""
     t = _tables(spark, source)
-    return session_depth(t.pageviews, "pvc").select(SID, "pvc")
+    return _depth(t, "pvc").select(SID, "pvc")
 
 
 def session_landings(spark: SparkSession, source) -> DataFrame:
@@ -209,7 +249,7 @@ def top_entry_pages(spark: SparkSession, source) -> DataFrame:
     """Sessions per entry page, the entry being the session's first view by id."""
     t = _tables(spark, source)
     return (
-        landing_summary(t.pageviews)
+        _views(t)
         .groupBy("landing_page")
         .agg(F.count(F.lit(1)).alias("hit_count"))
         .select("hit_count", "landing_page")
@@ -220,19 +260,25 @@ def top_entry_pages(spark: SparkSession, source) -> DataFrame:
 def first_pageview(spark: SparkSession, source) -> DataFrame:
     """Per session with views: first view by id, its URL, earliest view time and its Monday."""
     t = _tables(spark, source)
-    return _first_pageview(t.pageviews)
+    return _views(t).select(
+        SID, "min_pageview_id", "landing_page", "first_view_at", week_start_monday("first_view_at").alias("week_start")
+    )
 
 
 def bounced_sessions(spark: SparkSession, source) -> DataFrame:
     """Sessions with exactly one distinct view, with that view's URL and time."""
     t = _tables(spark, source)
-    return _bounced_sessions(t.pageviews)
+    return (
+        _views(t)
+        .where(F.col("is_bounce") == 1)
+        .select(SID, "landing_page", F.col("first_view_at").alias("viewed_at"))
+    )
 
 
 def session_depth_distribution(spark: SparkSession, source) -> DataFrame:
     """How many sessions of the sessions table viewed each number of pages (0 included)."""
     t = _tables(spark, source)
-    depth = session_depth(t.pageviews, "_depth")
+    depth = _depth(t, "_depth")
     rows = t.sessions.select(SID).join(depth, SID, "left")
     return (
         rows.groupBy(F.coalesce(F.col("_depth"), F.lit(0).cast("long")).alias("pages_viewed"))
@@ -265,7 +311,7 @@ def checkout_funnel_rates(
     """
     t = _tables(spark, source)
     chosen = _tagged(t.sessions, utm_source, utm_campaign).where(_in(window)).select(SID)
-    flags = funnel_flags(t.pageviews, CHECKOUT_STEPS).join(chosen, SID, "inner")
+    flags = _flags(t, CHECKOUT_STEPS).join(chosen, SID, "inner")
     counts = funnel_counts(flags, CHECKOUT_STEPS)
     return counts.select(*funnel_rates(counts, CHECKOUT_STEPS, places=2, scale=100))
 
@@ -304,9 +350,14 @@ def billing_page_test(
 
 def _short_funnel_counts(t: Tables, window: TimeWindow, pages: Sequence[str]) -> DataFrame:
     chosen = t.sessions.where(_in(window)).select(SID)
-    views = t.pageviews.where(F.col(URL).isin(*pages))
-    flags = funnel_flags(views, SHORT_FUNNEL_STEPS).join(chosen, SID, "inner")
-    return funnel_counts(flags, SHORT_FUNNEL_STEPS)
+    if t.session_views is not None and all(p in SUMMARY_PAGES for p in pages):
+        # Sessions with a view of one of ``pages``; their step flags are the summary's.
+        counted = t.session_views.where(F.greatest(*[F.col(seen_column(p)) for p in pages]) == 1)
+        flags = _flags(Tables(t.sessions, t.pageviews, t.orders, counted), SHORT_FUNNEL_STEPS)
+    else:
+        views = t.pageviews.where(F.col(URL).isin(*pages))
+        flags = funnel_flags(views, SHORT_FUNNEL_STEPS)
+    return funnel_counts(flags.join(chosen, SID, "inner"), SHORT_FUNNEL_STEPS)
 
 
 def product_funnel_counts(
@@ -349,7 +400,7 @@ def session_funnel_flags(
     """Per tagged session started in ``window`` with views: a 0/1 flag per checkout step."""
     t = _tables(spark, source)
     chosen = _tagged(t.sessions, utm_source, utm_campaign).where(_in(window)).select(SID)
-    flags = funnel_flags(t.pageviews, FLAG_STEPS).join(chosen, SID, "inner")
+    flags = _flags(t, FLAG_STEPS).join(chosen, SID, "inner")
     return flags.select(SID, *[F.col(f"{stem}_made_it").cast("int") for stem, _ in FLAG_STEPS])
 
 
@@ -367,7 +418,7 @@ def funnel_by_landing_page(
     """
     t = _tables(spark, source)
     chosen = _tagged(t.sessions, utm_source, utm_campaign).where(_in(window)).select(SID)
-    flags = funnel_flags(t.pageviews, CHECKOUT_STEPS, landing=True).join(chosen, SID, "inner")
+    flags = _flags(t, CHECKOUT_STEPS, landing=True).join(chosen, SID, "inner")
     counts = funnel_counts(flags, CHECKOUT_STEPS, by=["landing_page"])
     return counts.select("landing_page", "sessions", *[f"to_{s}" for s, _ in CHECKOUT_STEPS]).orderBy(
         F.desc("sessions"), "landing_page"
@@ -378,7 +429,7 @@ def funnel_by_device(spark: SparkSession, source) -> DataFrame:
     """All-time checkout funnel counts per device type; either billing page is the billing step."""
     t = _tables(spark, source)
     devices = t.sessions.select(SID, "device_type")
-    flags = funnel_flags(t.pageviews, CHECKOUT_STEPS_ANY_BILLING).join(devices, SID, "inner")
+    flags = _flags(t, CHECKOUT_STEPS_ANY_BILLING).join(devices, SID, "inner")
     counts = funnel_counts(flags, CHECKOUT_STEPS_ANY_BILLING, by=["device_type"])
     return counts.select("device_type", "sessions", *[f"to_{s}" for s, _ in CHECKOUT_STEPS_ANY_BILLING])
 
@@ -543,7 +594,7 @@ def lander_test_conversion(
 def landing_page_conversion(spark: SparkSession, source) -> DataFrame:
     """All-time conversion percentage per landing page, all traffic with views."""
     t = _tables(spark, source)
-    landed = landing_summary(t.pageviews, bounce=False).select(SID, "landing_page")
+    landed = _views(t).select(SID, "landing_page")
     rows = landed.join(t.sessions.select(SID), SID, "inner")
     return (
         conversion(rows, t.orders, ["landing_page"], names=("sessions", "orders", "cvr_percent"), places=2, scale=100)
@@ -702,7 +753,10 @@ def orders_without_session(spark: SparkSession, source) -> DataFrame:
 
 def session_facts_frame(t: Tables) -> DataFrame:
     """One enriched row per session of the sessions table (see :func:`session_facts`)."""
-    views = landing_summary(t.pageviews, depth=True, bounce=False).select(SID, "landing_page", "pageview_count")
+    if t.session_views is not None:
+        views = t.session_views.select(SID, "landing_page", "pageview_count")
+    else:
+        views = landing_summary(t.pageviews, depth=True, bounce=False).select(SID, "landing_page", "pageview_count")
     rows = with_orders(
         t.sessions.select(SID, AT, "utm_source", "utm_campaign", "device_type", "http_referer"),
         t.orders,

@@ -91,12 +91,15 @@ class Tables:
 
     ``sessions`` has one row per session id; ``pageviews`` and ``orders`` may
     hold exact repeats of a row (equal key, equal values), which every report
-    counts once.
+    counts once.  ``session_views`` optionally holds the per-session pageview
+    summary of :func:`visitlens.operators.landing.session_view_summary`,
+    computed once and shared by the reports that need no more than that.
     """
 
     sessions: DataFrame
     pageviews: DataFrame
     orders: DataFrame
+    session_views: DataFrame | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "Tables":
