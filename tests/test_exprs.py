@@ -90,3 +90,16 @@ def test_ratio_stays_exact_beyond_double_precision(spark):
     df = spark.createDataFrame([(n, d)], "n long, d long")
     assert df.select(ratio_half_up("n", "d", 4, 100)).first()[0] == _half_up(n, d, 4, 100)
     assert df.select(F.lit(1)).count() == 1
+
+
+def test_revenue_per_session_rounds_from_exact_cents(spark):
+    from visitlens.plans.reports import _per_session_value
+
+    # 100.00 over 20001 sessions is 0.0049997..., below half a cent: exact rounding gives 0.00,
+    # while a decimal quotient kept to six places reads 0.005000 and would give 0.01.
+    rows = [("100.00", 20001), ("469.90", 20), ("0.00", 7), ("5.00", 0)]
+    df = spark.createDataFrame(rows, "rev string, n long").select(
+        F.col("rev").cast("decimal(38,2)").alias("rev"), "n"
+    )
+    got = [r[0] for r in df.select(_per_session_value(F.col("rev"), F.col("n"))).collect()]
+    assert got == [0.0, 23.5, 0.0, None]

@@ -798,8 +798,14 @@ def _revenue_per_session(orders: DataFrame) -> DataFrame:
 
 
 def _per_session_value(revenue, sessions) -> "F.Column":
-    """Revenue per session, rounded half up to cents from the exact decimal quotient."""
-    return F.round(revenue / F.nullif(sessions, F.lit(0)).cast("decimal(38,0)"), 2).cast("double")
+    """Revenue per session, rounded half up to cents from the exact quotient.
+
+    The division is done on whole cents with :func:`ratio_half_up`; a decimal
+    quotient keeps only a few digits past the cents, so with many sessions it
+    can round a value just below a half of a cent up.
+    """
+    cents = (revenue * F.lit(100)).cast("decimal(38,0)")
+    return ratio_half_up(cents, sessions, 0) / F.lit(100.0)
 
 
 def lander_test_revenue(
@@ -908,3 +914,58 @@ def monthly_product_sales(spark: SparkSession, source) -> DataFrame:
         )
         .orderBy("years_months", "primary_product_id")
     )
+
+
+def repeat_session_conversion(spark: SparkSession, source) -> DataFrame:
+    """Sessions, orders, conversion and revenue of new against repeat sessions per channel group.
+
+    Shows which channels bring visitors back and whether returning visitors
+    buy more often or spend more per session.  Orders count once per order id
+    and are attributed to the session they were placed in, whenever.
+    """
+    t = _tables(spark, source)
+    s = t.sessions.select(SID, channel_group().alias("channel_group"), "is_repeat_session")
+    rows = s.join(_revenue_per_session(t.orders), SID, "left")
+    return (
+        rows.groupBy("channel_group", "is_repeat_session")
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.coalesce(F.sum("_orders"), F.lit(0)).cast("long").alias("orders"),
+            F.coalesce(F.sum("_revenue"), F.lit(0).cast(MONEY)).alias("_rev"),
+        )
+        .select(
+            "channel_group",
+            F.col("is_repeat_session").cast("int").alias("is_repeat_session"),
+            "sessions",
+            "orders",
+            ratio_half_up("orders", "sessions", 2, scale=100).alias("cvr_percent"),
+            F.col("_rev").cast("double").alias("revenue"),
+            _per_session_value(F.col("_rev"), F.col("sessions")).alias("revenue_per_session"),
+        )
+        .orderBy("channel_group", "is_repeat_session")
+    )
+
+
+def product_cross_sell(spark: SparkSession, source) -> DataFrame:
+    """Per month of order time and primary product: orders, orders with a second item, and their share.
+
+    An order with more than one item bought something alongside its primary
+    product; the share tracks how often each product carries a cross-sell.
+    """
+    t = _tables(spark, source)
+    orders = _distinct_orders(t.orders)
+    return (
+        orders.groupBy(month_label(AT).alias("years_months"), "primary_product_id")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.count_if(F.col("items_purchased") > 1).alias("cross_sell_orders"),
+        )
+        .select(
+            "years_months",
+            "primary_product_id",
+            "orders",
+            "cross_sell_orders",
+            ratio_half_up("cross_sell_orders", "orders", 4).alias("cross_sell_rate"),
+        )
+        .orderBy("years_months", "primary_product_id")
+    )

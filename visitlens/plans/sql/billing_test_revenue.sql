@@ -19,5 +19,5 @@ totals AS (
   GROUP BY e.bill_version
 )
 SELECT CAST(bill_version AS INTEGER) AS bill_version, sessions, orders, CAST(revenue AS DOUBLE) AS revenue,
-  CAST(ROUND(revenue / sessions, 2) AS DOUBLE) AS revenue_per_billing_session
+  CAST((2 * CAST(revenue * 100 AS HUGEINT) + sessions) // (2 * NULLIF(sessions, 0)) AS DOUBLE) / 100 AS revenue_per_billing_session
 FROM totals

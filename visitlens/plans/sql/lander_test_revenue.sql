@@ -24,5 +24,5 @@ totals AS (
   GROUP BY l.landing_page
 )
 SELECT landing_page, sessions, orders, CAST(revenue AS DOUBLE) AS revenue,
-  CAST(ROUND(revenue / sessions, 2) AS DOUBLE) AS revenue_per_session
+  CAST((2 * CAST(revenue * 100 AS HUGEINT) + sessions) // (2 * NULLIF(sessions, 0)) AS DOUBLE) / 100 AS revenue_per_session
 FROM totals
