@@ -23,7 +23,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from visitlens.sources import storage
 
@@ -103,5 +102,9 @@ class ChangeLogSink:
         if not batches:
             return None
         log = spark.read.parquet(*[path for _, path in batches])
-        w = Window.partitionBy(*self.keys).orderBy(F.desc("_batch_id"))
-        return log.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank", "_batch_id")
+        values = [c for c in log.columns if c not in self.keys and c != "_batch_id"]
+        # max_by aggregates partially before the shuffle, so no key's log is sorted in one task.
+        latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("_batch_id")).alias("_row"))
+        return latest.select(*self.keys, *[F.col("_row").getField(c).alias(c) for c in values]).select(
+            *[c for c in log.columns if c != "_batch_id"]
+        )
