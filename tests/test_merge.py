@@ -83,3 +83,22 @@ def test_incremental_facts_match_full_build(spark, scratch):
         assert _rows(table.current()) == _rows(session_facts_frame(so_far))
     assert not table.apply("d", batches[3][1])
     assert table.current().count() == 12
+
+
+def test_incremental_facts_rewrite_only_touched_months(spark, scratch):
+    t = edge.tables(spark)
+    table = SessionFactsTable(spark, f"{scratch}/f")
+    table.apply("all", {SESSIONS: t.sessions, PAGEVIEWS: t.pageviews, ORDERS: t.orders})
+    before = table._manifest(table._versions()[-1][2])
+    assert sorted(before) == [
+        "session_month=2012-06", "session_month=2012-07", "session_month=2012-09",
+        "session_month=2012-12", "session_month=2013-01",
+    ]
+    # A late view of session 8 (September 2012) touches only that month.
+    late = spark.createDataFrame([(84, T0, 8, "/products")], PAGEVIEWS_SCHEMA)
+    assert table.apply("late", {PAGEVIEWS: late})
+    after = table._manifest(table._versions()[-1][2])
+    assert sorted(after) == sorted(before)
+    assert {m for m in after if after[m] != before[m]} == {"session_month=2012-09"}
+    facts = {r[0]: r for r in table.current().collect()}
+    assert len(facts) == 12 and facts[8]["pageview_count"] == 5
