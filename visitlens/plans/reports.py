@@ -20,6 +20,7 @@ Conventions shared by all reports:
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -969,3 +970,33 @@ def product_cross_sell(spark: SparkSession, source) -> DataFrame:
         )
         .orderBy("years_months", "primary_product_id")
     )
+
+
+WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
+
+
+def session_volume_by_hour_weekday(
+    spark: SparkSession, source, *, start: str = "2012-09-15", end: str = "2012-11-15"
+) -> DataFrame:
+    """Average sessions per day in each hour of the day, by weekday, over ``[start, end)``.
+
+    For staffing live support: each cell is the sessions started in that hour
+    on that weekday, divided by how many of those weekdays the period holds
+    (days without sessions count), rounded half up to one decimal; NULL for a
+    weekday the period does not hold.  Rows are the hours in which any
+    session started.
+    """
+    first, stop = datetime.date.fromisoformat(start), datetime.date.fromisoformat(end)
+    # Number of each weekday (Monday = 0) in the period, from the dates alone.
+    days = [0] * 7
+    for offset in range((stop - first).days):
+        days[(first + datetime.timedelta(days=offset)).weekday()] += 1
+    t = _tables(spark, source)
+    window = TimeWindow(start, end, hi_open=True)
+    s = t.sessions.where(window.contains(AT)).select(
+        F.hour(AT).alias("hr"), F.weekday(F.to_date(AT)).alias("_wd")
+    )
+    counts = s.groupBy("hr").agg(*[F.count_if(F.col("_wd") == i).alias(f"_{d}") for i, d in enumerate(WEEKDAYS)])
+    return counts.select(
+        "hr", *[ratio_half_up(f"_{d}", F.lit(days[i]), 1).alias(d) for i, d in enumerate(WEEKDAYS)]
+    ).orderBy("hr")
