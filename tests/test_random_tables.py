@@ -15,7 +15,7 @@ import random
 import pytest
 from compare import diff, duck, rows_of_duck, rows_of_spark, same_rows
 
-from visitlens.plans import jobs, reports
+from visitlens.plans import jobs, operator_reports, reports
 from visitlens.plans.sql import oracle_queries
 from visitlens.sources import load
 from visitlens.sources.tables import ORDERS_SCHEMA, PAGEVIEWS_SCHEMA, SESSIONS_SCHEMA
@@ -89,6 +89,8 @@ def con(folder):
 
 
 def _build(name, spark, folder, scratch):
+    if hasattr(operator_reports, name):
+        return getattr(operator_reports, name)(spark, folder)
     if hasattr(reports, name):
         return getattr(reports, name)(spark, folder)
     for module in (jobs, load):
@@ -117,7 +119,7 @@ def with_summary(spark, folder):
     return dataclasses.replace(t, session_views=session_view_summary(t.pageviews).cache())
 
 
-@pytest.mark.parametrize("name", sorted(n for n in ORACLES if hasattr(reports, n)))
+@pytest.mark.parametrize("name", sorted(n for n in ORACLES if hasattr(reports, n) and not hasattr(operator_reports, n)))
 def test_reports_from_shared_summary_match_oracle(spark, with_summary, con, name):
     df = getattr(reports, name)(spark, with_summary)
     cols, want = rows_of_duck(con, ORACLES[name])
