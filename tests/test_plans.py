@@ -6,22 +6,32 @@ import inspect
 
 import pytest
 
+from visitlens.operators.landing import landing_by_time
+from visitlens.plans import operator_reports as O
 from visitlens.plans import reports as R
+from visitlens.sources.tables import Tables
+
+
+def _queries(module):
+    return sorted(
+        (module, name)
+        for name, fn in inspect.getmembers(module, inspect.isfunction)
+        if fn.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(fn).parameters)[:2] == ["spark", "source"]
+    )
 
-REPORTS = sorted(
-    name
-    for name, fn in inspect.getmembers(R, inspect.isfunction)
-    if fn.__module__ == R.__name__ and not name.startswith("_") and list(inspect.signature(fn).parameters)[:2] == ["spark", "source"]
-)
+
+QUERIES = _queries(R) + _queries(O)
 
 
 def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_no_python_or_cartesian(spark, sf001, name):
-    text = plan(getattr(R, name)(spark, sf001))
+@pytest.mark.parametrize("module,name", QUERIES, ids=[n for _, n in QUERIES])
+def test_no_python_or_cartesian(spark, sf001, module, name):
+    text = plan(getattr(module, name)(spark, sf001))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in text, f"{name} plans {bad}"
 
@@ -50,3 +60,18 @@ def test_columns_are_pruned(spark, sf001):
 def test_url_filter_reaches_the_scan(spark, sf001):
     text = plan(R.product_funnel_counts(spark, sf001))
     assert "In(pageview_url, [/cart,/lander-2,/products,/the-original-mr-fuzzy])" in text
+
+
+def test_landing_by_time_dedupes_without_another_shuffle(spark, sf001):
+    """Under a sort-merge join, removing repeated views reuses the join's (session, time) partitioning."""
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan(landing_by_time(Tables.read(spark, sf001).pageviews))
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    above_join = text.split("SortMergeJoin")[0]
+    assert "SortMergeJoin" in text and "Exchange" not in above_join
+    assert text.count("Exchange hashpartitioning") == 3

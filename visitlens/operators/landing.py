@@ -171,20 +171,23 @@ def landing_by_time(pageviews: DataFrame) -> DataFrame:
     collapse map-side), and views are matched back on the pair
     (session, time).  Hashing on the pair spreads a hot session's rows over
     many tasks, unlike a window partitioned by session.  Repeated rows of one
-    view are then removed; the matched set is small.
+    view (exact copies) are then removed by a distinct over all columns: it
+    is a hash aggregate with no buffer, and the (session, time) partitioning
+    of a sort-merge join already satisfies it, so it adds no shuffle there.
     """
     earliest = (
         pageviews.where(F.col(AT).isNotNull())
         .groupBy(SID)
-        .agg(F.min(AT).alias("landing_time"))
+        .agg(F.min(AT).alias("_t"))
         .withColumnRenamed(SID, "_sid")
     )
+    # Session and time are taken from the view side, whose partitioning the distinct reuses.
     matched = pageviews.join(
         earliest,
-        (F.col(SID) == F.col("_sid")) & (F.col(AT) == F.col("landing_time")),
+        (F.col(SID) == F.col("_sid")) & (F.col(AT) == F.col("_t")),
         "inner",
-    ).select(SID, PID, "landing_time", F.col(URL).alias("landing_page"))
-    return matched.dropDuplicates([PID]).select(SID, "landing_time", "landing_page")
+    ).select(SID, F.col(AT).alias("landing_time"), PID, F.col(URL).alias("landing_page"))
+    return matched.distinct().select(SID, "landing_time", "landing_page")
 
 
 def landing_by_time_window(pageviews: DataFrame) -> DataFrame:
