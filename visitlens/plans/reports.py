@@ -785,14 +785,19 @@ def session_facts_frame(t: Tables) -> DataFrame:
 MONEY = "decimal(38,2)"
 
 
-def _distinct_orders(orders: DataFrame) -> DataFrame:
-    """One row per order id (repeated rows are exact copies)."""
-    return orders.dropDuplicates(["order_id"])
+def _distinct_orders(orders: DataFrame, *cols: str) -> DataFrame:
+    """One row per order id with ``cols``.
+
+    Repeated order rows are exact copies, so a distinct over the order id and
+    the needed columns keeps one row per order.  It is a hash aggregate with
+    no buffer, and it shuffles only those columns.
+    """
+    return orders.select("order_id", *cols).distinct()
 
 
 def _revenue_per_session(orders: DataFrame) -> DataFrame:
     return (
-        _distinct_orders(orders.where(F.col(SID).isNotNull()))
+        _distinct_orders(orders.where(F.col(SID).isNotNull()), SID, "price_usd")
         .groupBy(SID)
         .agg(F.count(F.lit(1)).alias("_orders"), F.sum(F.col("price_usd").cast(MONEY)).alias("_revenue"))
     )
@@ -896,7 +901,7 @@ def billing_test_revenue(
 def monthly_product_sales(spark: SparkSession, source) -> DataFrame:
     """Orders, items, revenue and margin per month of order time and primary product."""
     t = _tables(spark, source)
-    orders = _distinct_orders(t.orders)
+    orders = _distinct_orders(t.orders, AT, "primary_product_id", "items_purchased", "price_usd", "cogs_usd")
     return (
         orders.groupBy(month_label(AT).alias("years_months"), "primary_product_id")
         .agg(
@@ -954,7 +959,7 @@ def product_cross_sell(spark: SparkSession, source) -> DataFrame:
     product; the share tracks how often each product carries a cross-sell.
     """
     t = _tables(spark, source)
-    orders = _distinct_orders(t.orders)
+    orders = _distinct_orders(t.orders, AT, "primary_product_id", "items_purchased")
     return (
         orders.groupBy(month_label(AT).alias("years_months"), "primary_product_id")
         .agg(
