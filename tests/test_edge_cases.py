@@ -135,3 +135,19 @@ def test_session_facts_frame(spark, t):
     assert (facts[1]["pageview_count"], facts[1]["order_count"], facts[1]["is_bounce"]) == (7, 2, 0)
     assert (facts[11]["pageview_count"], facts[11]["landing_page"], facts[11]["is_bounce"]) == (0, None, 0)
     assert facts[2]["is_bounce"] == 1
+
+
+def test_session_volume_by_hour_weekday(spark, t):
+    # One week from Monday 2012-06-18: every weekday occurs once; the session at 2012-06-25 is past the end.
+    rows = {r["hr"]: r.asDict() for r in R.session_volume_by_hour_weekday(spark, t, start="2012-06-18", end="2012-06-25").collect()}
+    zero = dict.fromkeys(R.WEEKDAYS, 0.0)
+    assert rows == {
+        0: {"hr": 0, **zero, "tue": 1.0},
+        10: {"hr": 10, **zero, "sat": 1.0, "sun": 1.0},
+        23: {"hr": 23, **zero, "mon": 1.0},
+    }
+    # A weekend alone holds no weekdays: their averages are NULL, not zero.
+    rows = R.session_volume_by_hour_weekday(spark, t, start="2012-06-23", end="2012-06-25").collect()
+    assert [r.asDict() for r in rows] == [
+        {"hr": 10, "mon": None, "tue": None, "wed": None, "thu": None, "fri": None, "sat": 1.0, "sun": 1.0}
+    ]
