@@ -12,8 +12,10 @@ register with a probability close to their similarity.
 3. A likelihood over the registers above, below and equal, with the known set sizes,
    estimates each pair's similarity; pairs far below the threshold go.
 4. Each class's most promising pair is confirmed on full sets, then all pairs that still
-   join two components. Classes of one bucket in different components are paired with
-   each other in the same way until no such pair is left.
+   join two components.
+5. Classes that share a bucket but no component yet are compared with each other, block by
+   block, by FINE short hash values. That estimate is sharp enough to leave few pairs to
+   confirm, even among thousands of texts just below the threshold.
 """
 
 from __future__ import annotations
@@ -41,8 +43,13 @@ SCALE, RATE, TOP = 1.001, 20.0, 65534
 #: Estimates err by about 0.03; pairs this far below the threshold are not confirmed.
 MARGIN = 0.15
 
-_KEYS = mix(np.arange(1, 2 * REGISTERS + 1, dtype=np.uint64))
-_XOR, _FACTOR = (_KEYS[:REGISTERS] >> np.uint64(32)).astype(np.uint32), _KEYS[REGISTERS:].astype(np.uint32) | np.uint32(1)
+#: Hash values of one byte for the close comparison, whose estimates err by about 0.01.
+FINE, FINE_MARGIN = 2000, 0.05
+#: Classes of a bucket that one task compares with each other, or with as many others.
+BLOCK = 1000
+
+_KEYS = mix(np.arange(1, 2 * (REGISTERS + FINE) + 1, dtype=np.uint64))
+_XOR, _FACTOR = (_KEYS[::2] >> np.uint64(32)).astype(np.uint32), _KEYS[1::2].astype(np.uint32) | np.uint32(1)
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -62,14 +69,16 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     return sets
 
 
-def registers(sets: list[np.ndarray]) -> np.ndarray:
-    """The sketch of each set that is not empty: rows of REGISTERS unsigned 16-bit numbers."""
+def _least(sets: list[np.ndarray], functions: range) -> np.ndarray:
+    """The smallest value of each set that is not empty under each hash function."""
     values = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
     starts = np.concatenate([[0], np.cumsum([len(s) for s in sets])[:-1]])
-    least = np.empty((REGISTERS, len(sets)), np.uint32)
-    for j in range(REGISTERS):
-        least[j] = np.minimum.reduceat((values ^ _XOR[j]) * _FACTOR[j], starts)
-    exponential = -np.log1p(-(least.T + 0.5) / 2.0**32) / RATE
+    return np.stack([np.minimum.reduceat((values ^ _XOR[j]) * _FACTOR[j], starts) for j in functions], 1)
+
+
+def registers(sets: list[np.ndarray]) -> np.ndarray:
+    """The sketch of each set that is not empty: rows of REGISTERS unsigned 16-bit numbers."""
+    exponential = -np.log1p(-(_least(sets, range(REGISTERS)) + 0.5) / 2.0**32) / RATE
     return np.clip(np.floor(1 - np.log(exponential) / np.log(SCALE)), 0, TOP).astype(np.uint16)
 
 
@@ -89,12 +98,17 @@ def _sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _bands(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def band_keys(sketches: np.ndarray) -> np.ndarray:
+    """The bucket of each sketch in each band."""
     factor = _KEYS[:REGISTERS].reshape(BANDS, ROWS) | np.uint64(1)
+    rows = sketches.reshape(-1, BANDS, ROWS).astype(np.uint64)
+    return mix((rows * factor).sum(2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
+
+
+def _bands(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:
-            rows = _matrix(batch.column("sketch")).reshape(-1, BANDS, ROWS).astype(np.uint64)
-            keys = mix((rows * factor).sum(2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
+            keys = band_keys(_matrix(batch.column("sketch")))
             owner = np.repeat(batch.column("class_id").to_numpy(), BANDS)
             yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(owner)], ["band", "class_id"])
 
@@ -147,6 +161,53 @@ def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([part.column("doc_id"), values], ["id", "shingles"])
 
 
+def _close_sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in parts(batches, 2 << 20):
+        sets = shingle_sets(part.column("text"))
+        full = [i for i, s in enumerate(sets) if len(s)]
+        part, sets = part.take(pa.array(full, pa.int64())), [sets[i] for i in full]
+        if not sets:
+            continue
+        keys = band_keys(registers(sets))
+        values = mix(_least(sets, range(REGISTERS, REGISTERS + FINE)).astype(np.uint64)).astype(np.uint8)
+        rows = [part.column("doc_id"), *(pa.array([r.tobytes() for r in x], pa.binary()) for x in (keys, values))]
+        yield pa.RecordBatch.from_arrays(rows, ["node", "keys", "values"])
+
+
+def _compared(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of a bucket's block, or of two blocks, that differ in component and look near enough.
+
+    Pairs that share several buckets are given in the first of them alone.
+    """
+    band, low, high = (k.as_py() for k in key)
+    table = pa.Table.from_batches(batches)
+    node, component, block = (table[c].to_numpy() for c in ("node", "component", "block"))
+    keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.int64).reshape(-1, BANDS)
+    values = np.frombuffer(b"".join(table["values"].to_pylist()), np.uint8).reshape(-1, FINE)
+    least = FINE * (1 / 256 + (PERCENT / 100 - FINE_MARGIN) * 255 / 256)
+    out = [np.zeros((0, 2), np.int64)]
+    for i in np.flatnonzero(block == low):
+        others = np.flatnonzero((component != component[i]) & ((block == high) if low != high else (np.arange(len(node)) > i)))
+        others = others[np.count_nonzero(values[others] == values[i], axis=1) >= least]
+        others = others[keys[i][(keys[others] == keys[i]).argmax(1)] == band]
+        out.append(np.column_stack([np.full(len(others), node[i]), node[others]]))
+    a, b = np.concatenate(out).T
+    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+
+def _apart(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """Promising pairs among ``members`` (band, node, component) that share a band but no component."""
+    split = members.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("n"))
+    apart = saved(members.join(split.where("least < most").select("band", "n"), "band"), "apart")
+    ids = saved(apart.select(F.col("node").alias("doc_id")).distinct(), "ids")
+    texts = docs.join(small(ids, 16), "doc_id", "left_semi")
+    sketches = saved(texts.mapInArrow(_close_sketches, "node long, keys binary, values binary"), "close")
+    blocks = F.ceil(F.col("n") / BLOCK)
+    rows = apart.withColumn("block", F.pmod(F.xxhash64("node"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    rows = rows.select("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "component")
+    return rows.join(sketches, "node").groupBy("band", "low", "high").applyInArrow(_compared, "a long, b long")
+
+
 def _promising(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     """Pairs (a, b) whose estimated similarity comes near the threshold, with the estimate."""
     size = classes.select(F.col("class_id"), "n_shingles", "sketch")
@@ -210,11 +271,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     members = shared.select("band", F.col("class_id").alias("node")).join(groups, "node", "left")
     members = members.select("band", "node", F.coalesce("component", "node").alias("component"))
-    split = members.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    apart = saved(members.join(split.select("band"), "band"), "apart")
-    rest = apart.alias("x").join(apart.alias("y"), F.expr("x.band = y.band and x.node < y.node and x.component != y.component"))
-    rest = rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
-    links = links.unionByName(_confirmed(_promising(rest, classes), docs))
+    links = links.unionByName(_confirmed(_apart(members, docs).join(tried, ["a", "b"], "left_anti"), docs))
 
     # Classes of one document or of equal sets meet in its smallest doc_id.
     copies = full.join(first, "set_key").where("doc_id != class_id").select(F.col("doc_id").alias("node"), "class_id")
