@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import edge
 from pyspark.sql import functions as F
 
 from visitlens.sources import load
@@ -83,3 +84,15 @@ def test_loader_result_does_not_depend_on_row_order(spark, sf0001):
     assert sorted(tuple(r) for r in a.collect()) == sorted(tuple(r) for r in b.collect())
     assert qa.count() == qb.count() == 0
     assert a.count() == raw.select("website_pageview_id").distinct().count()
+
+
+def test_new_files_are_read_and_columns_go_by_header(spark, scratch, tmp_path):
+    rows = edge.tables(spark).sessions
+    path = f"{scratch}/website_sessions.parquet"
+    rows.where("website_session_id <= 6").write.parquet(path)
+    assert load.load_website_sessions(spark, scratch, target=f"{scratch}/out").count() == 6
+    rows.where("website_session_id > 6").write.mode("append").parquet(path)
+    assert load.load_website_sessions(spark, scratch, target=f"{scratch}/out").count() == 12
+    rows.select(*reversed(rows.columns)).write.option("header", True).csv(str(tmp_path / "csv"))
+    read = load.load_table(spark, str(tmp_path / "csv"), "website_sessions", target=f"{scratch}/csv", fmt="csv")
+    assert {r.website_session_id for r in read.where("device_type in ('mobile', 'desktop')").collect()} == set(range(1, 13))

@@ -8,6 +8,7 @@ import edge
 
 from visitlens.plans.incremental import SessionFactsTable
 from visitlens.plans.reports import session_facts_frame
+from visitlens.sources import storage
 from visitlens.sources.load import CONFLICT, clean_table
 from visitlens.sources.merge import KeyedStore
 from visitlens.sources.tables import (
@@ -102,3 +103,15 @@ def test_incremental_facts_rewrite_only_touched_months(spark, scratch):
     assert {m for m in after if after[m] != before[m]} == {"session_month=2012-09"}
     facts = {r[0]: r for r in table.current().collect()}
     assert len(facts) == 12 and facts[8]["pageview_count"] == 5
+
+
+def test_batch_resumed_after_another_keeps_ids_single(spark, scratch, monkeypatch):
+    store = KeyedStore(spark, scratch, SESSIONS)
+    rows = edge.tables(spark).sessions
+    first, second = rows.where("website_session_id in (1, 2)"), rows.where("website_session_id in (2, 3)")
+    with monkeypatch.context() as m:
+        m.setattr(storage, "create_text", lambda spark, path, text, write=storage.create_text: None if path.endswith("_APPLIED") else write(spark, path, text))
+        store.apply("a", first)
+    store.apply("b", second)
+    store.apply("a", first)
+    assert sorted(r.website_session_id for r in store.clean().collect()) == [1, 2, 3]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from visitlens.functions.exprs import TimeWindow
 from visitlens.plans import reports as R
+from visitlens.streaming import sinks
 from visitlens.streaming import streams as S
 
 
@@ -77,3 +78,19 @@ def test_late_second_view_ends_a_bounce(spark, scratch, tmp_path):
     after = {r[0]: r[1:] for r in S.streaming_landing_bounce(spark, folder, target=scratch).collect()}
     assert before["/home"][:2] == (7, 4)
     assert after["/home"][:2] == (7, 3)
+
+
+@pytest.mark.parametrize("name", ["session_landings", "weekly_sessions_by_source", "monthly_conversion", "landing_bounce"])
+def test_restart_after_a_stop_between_output_and_log(spark, source, scratch, name, monkeypatch):
+    start, read = getattr(S, f"start_{name}"), getattr(S, f"streaming_{name}")
+    want = _rows(read(spark, source, target=f"{scratch}/whole"))
+    with monkeypatch.context() as m:
+        for sink in (sinks.SnapshotSink, sinks.ChangeLogSink):
+            def stopping(self, batch, batch_id, write=sink.__call__):
+                write(self, batch, batch_id)
+                raise RuntimeError("stopped after the output was written")
+
+            m.setattr(sink, "__call__", stopping)
+        with pytest.raises(Exception, match="stopped after"):
+            _run(start, spark, source, f"{scratch}/stopped")
+    assert _rows(read(spark, source, target=f"{scratch}/stopped")) == want

@@ -102,12 +102,13 @@ def variant_completion(
     None).  A session exposed to several variants counts in each.  Reaching
     the goal is judged on all of the session's views, at any time.
 
-    One aggregation per session computes an exposure flag per variant and the
+    Only views of the variants and the goal are read.  One aggregation per session computes an exposure flag per variant and the
     goal flag; the flags are then unpivoted and counted per variant.
     """
     cond = exposure if exposure is not None else F.lit(True)
     items = list(variants.items())
-    per_session = pageviews.groupBy(SID).agg(
+    views = pageviews.where(F.col(URL).isin([*variants, goal]))
+    per_session = views.groupBy(SID).agg(
         *[
             F.max(F.when((F.col(URL) == url) & cond, F.lit(1)).otherwise(F.lit(0))).alias(f"_v{i}")
             for i, (url, _) in enumerate(items)

@@ -93,7 +93,7 @@ class SessionFactsTable:
             self.stores[name].apply(batch_id, raw)
         touched = reduce(
             DataFrame.unionByName,
-            [raw.select(F.col(SID).cast("long").alias(SID)) for raw in batch.values()],
+            [raw.select(F.col(SID).try_cast("long").alias(SID)) for raw in batch.values()],
         ).where(F.col(SID).isNotNull()).distinct()
         clean = {name: store.clean().join(touched, SID, "left_semi") for name, store in self.stores.items()}
         recomputed = session_facts_frame(Tables(clean[SESSIONS], clean[PAGEVIEWS], clean[ORDERS]))

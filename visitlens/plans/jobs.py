@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from visitlens.operators.landing import session_view_summary
 from visitlens.plans import reports
 from visitlens.sources import storage
-from visitlens.sources.tables import Tables
+from visitlens.sources.tables import SCHEMAS, Tables, table_path
 
 # The shop's 26 standard reports, in the order it reviews them.
 SUITE = (
@@ -51,11 +51,13 @@ SUITE = (
 
 
 def _target(spark: SparkSession, job: str, source, target: str | None) -> str:
-    if target:
-        return target.rstrip("/")
+    """Where ``job`` writes: for a table folder, under the version of its present files."""
     if not isinstance(source, str):
+        if target:
+            return target.rstrip("/")
         raise ValueError(f"{job}: pass target= when the input is not a table folder")
-    return storage.job_folder(spark, job, source)
+    root = target.rstrip("/") if target else storage.job_folder(spark, job, source)
+    return f"{root}/{storage.input_version(spark, [table_path(source, name) for name in SCHEMAS])}"
 
 
 def session_facts(spark: SparkSession, source, *, target: str | None = None) -> DataFrame:

@@ -858,21 +858,21 @@ def billing_test_revenue(
     spark: SparkSession,
     source,
     *,
-    until: str = "2012-11-10",
-    min_pageview_id: int = 53550,
+    window: TimeWindow | None = None,
     variants: dict[str, int] | None = None,
 ) -> DataFrame:
     """Revenue per exposed session for each billing page of the billing-page test.
 
-    Exposures as in :func:`billing_page_test`; a session exposed to both pages
-    counts for both.  Revenue sums the distinct orders of the exposed sessions.
+    A session is exposed by viewing the page within ``window``, by default the test's
+    time from 2012-09-10 to 2012-11-10; one exposed to both pages counts for both.
+    Revenue sums the distinct orders of the exposed sessions.
     """
     t = _tables(spark, source)
-    exposure = TimeWindow.until(until).contains(F.col(AT)) & (F.col(PID) >= F.lit(min_pageview_id))
+    exposure = (window or TimeWindow.closed("2012-09-10", "2012-11-10")).contains(F.col(AT))
     items = list((variants or BILLING_VARIANTS).items())
-    per_session = t.pageviews.groupBy(SID).agg(
+    per_session = t.pageviews.where(exposure & F.col(URL).isin([url for url, _ in items])).groupBy(SID).agg(
         *[
-            F.max(F.when((F.col(URL) == url) & exposure, F.lit(1)).otherwise(F.lit(0))).alias(f"_v{i}")
+            F.max(F.when(F.col(URL) == url, F.lit(1)).otherwise(F.lit(0))).alias(f"_v{i}")
             for i, (url, _) in enumerate(items)
         ]
     )

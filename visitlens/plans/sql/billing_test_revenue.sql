@@ -6,8 +6,7 @@ exposures AS (
     CASE WHEN pageview_url = '/billing' THEN 1 WHEN pageview_url = '/billing-2' THEN 2 END AS bill_version
   FROM pv
   WHERE pageview_url IN ('/billing', '/billing-2')
-    AND created_at <= TIMESTAMP '2012-11-10 00:00:00'
-    AND website_pageview_id >= 53550
+    AND created_at BETWEEN TIMESTAMP '2012-09-10 00:00:00' AND TIMESTAMP '2012-11-10 00:00:00'
 ),
 totals AS (
   SELECT e.bill_version,

@@ -58,19 +58,19 @@ def read_raw(spark: SparkSession, path: str, name: str, fmt: str = "parquet") ->
     """Read raw files of table ``name``.
 
     Parquet files keep their own column types; text formats (csv, json) are
-    read with every declared column as a string, so that the typed cast in
-    :func:`check_rows` decides what is unreadable.
+    read as strings, so that the typed cast in :func:`check_rows` decides what
+    is unreadable.  CSV columns go by the header's names, in any order; all files
+    of one folder must share a header, or the read fails.
     """
     if fmt == "parquet":
         df = spark.read.parquet(path)
     else:
         as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in SCHEMAS[name].fields])
-        reader = spark.read.schema(as_text)
         if fmt == "csv":
-            reader = reader.option("header", "true").option("ignoreLeadingWhiteSpace", "false")
-            df = reader.option("ignoreTrailingWhiteSpace", "false").csv(path)
+            reader = spark.read.option("header", "true").option("ignoreLeadingWhiteSpace", "false")
+            df = reader.option("ignoreTrailingWhiteSpace", "false").option("enforceSchema", "false").csv(path)
         else:
-            df = reader.json(path)
+            df = spark.read.schema(as_text).json(path)
     return df.withColumn("_source_file", F.input_file_name())
 
 
@@ -134,6 +134,11 @@ def clean_table(raw: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     return clean, checked.rejected.unionByName(conflicts)
 
 
+def _folder(spark: SparkSession, name: str, path: str, target: str | None) -> str:
+    root = target.rstrip("/") if target else storage.job_folder(spark, f"load_{name}", path)
+    return f"{root}/{storage.input_version(spark, [path])}"
+
+
 def load_table(
     spark: SparkSession,
     source: str,
@@ -144,12 +149,13 @@ def load_table(
 ) -> DataFrame:
     """Read raw files of ``name`` under the folder ``source``, write clean and quarantine tables.
 
-    Tables are written once under ``target`` (``<target>/clean`` and
-    ``<target>/quarantine``); a rerun finds them committed and only reads
-    them back.  Returns the clean table.
+    Tables are written once under ``target``, in a folder named for the present
+    input files (``clean`` and ``quarantine`` in it).  A rerun over unchanged files
+    finds them committed and only reads them back; after files were added or
+    changed, all are read again.  Returns the clean table.
     """
     path = table_path(source, name) if fmt == "parquet" else source
-    target = target or storage.job_folder(spark, f"load_{name}", path)
+    target = _folder(spark, name, path, target)
     clean, quarantine = clean_table(read_raw(spark, path, name, fmt), name)
     clean_path = storage.write_once(clean, f"{target}/clean")
     storage.write_once(quarantine, f"{target}/quarantine")
@@ -173,5 +179,5 @@ def load_web_orders(spark: SparkSession, source: str, *, target: str | None = No
 
 def quarantine_of(spark: SparkSession, source: str, name: str, *, target: str | None = None) -> DataFrame:
     """The quarantine written by :func:`load_table` for the same arguments."""
-    target = target or storage.job_folder(spark, f"load_{name}", table_path(source, name))
+    target = _folder(spark, name, table_path(source, name), target)
     return storage.read_committed(spark, f"{target}/quarantine")

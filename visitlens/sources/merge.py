@@ -17,8 +17,8 @@ over all of them together: exact repeats (within a batch or of stored rows)
 change nothing, and a key seen with two versions is rejected everywhere.
 
 Applying a batch whose id was applied before does nothing; a batch whose
-application stopped half way is finished on the next call (its committed
-parts are reused).  Nothing is deleted.  Each batch reads the stored keys it
+application stopped half way is applied anew, after all batches that were
+applied meanwhile (the parts of the stopped attempt are never read).  Nothing is deleted.  Each batch reads the stored keys it
 touches (a semi join on the batch's keys) and writes only its own rows.
 """
 
@@ -99,8 +99,7 @@ class KeyedStore:
         folders = self._folders()
         if any(f == fp and ok for _, f, _, ok in folders):
             return False
-        pending = [seq for seq, f, _, ok in folders if f == fp and not ok]
-        seq = pending[0] if pending else (max([s for s, _, _, _ in folders], default=0) + 1)
+        seq = max([s for s, _, _, _ in folders], default=0) + 1
         folder = f"{self.root}/batch-{seq:08d}-{fp}"
 
         key, names = self.key, self.names

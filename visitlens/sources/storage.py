@@ -27,6 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 MARKER = "_COMMITTED"
 
+#: Raise this when kept state (streams, merged tables) can no longer be read by newer code.
+STATE_VERSION = 1
+
 
 def work_root(spark: SparkSession) -> str:
     conf = spark.sparkContext.getConf()
@@ -51,20 +54,30 @@ def code_version() -> str:
     """Fingerprint of this library's source, so that results of other code are never resumed."""
     h = hashlib.sha256()
     package = Path(__file__).resolve().parent.parent
-    for path in sorted(package.rglob("*")):
-        if path.suffix in (".py", ".sql"):
-            h.update(str(path.relative_to(package)).encode())
-            h.update(path.read_bytes())
+    for path in sorted(package.rglob("*.py")):
+        h.update(str(path.relative_to(package)).encode())
+        h.update(path.read_bytes())
     return h.hexdigest()[:12]
 
 
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
-    """A stable folder for ``job`` over the input ``source``.
+    """A stable folder for ``job`` over the input ``source``, whatever files arrive there later."""
+    return f"{work_root(spark)}/visitlens/{job}/{fingerprint(source)}-{STATE_VERSION}"
+
+
+def input_version(spark: SparkSession, paths: list[str]) -> str:
+    """A name for the present content of ``paths``: their files with size and time, and this library's code.
 
-    Reruns of the same code over the same input find it again and resume; a
-    changed library gets a new folder.
+    Batch jobs write under it, so that a rerun resumes only if its input is unchanged.
     """
-    return f"{work_root(spark)}/visitlens/{job}/{fingerprint(source)}-{code_version()}"
+    found = []
+    for path in paths:
+        fs, p = _fs(spark, path)
+        files = fs.listFiles(p, True) if fs.exists(p) else None
+        while files is not None and files.hasNext():
+            status = files.next()
+            found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return fingerprint("\n".join([code_version(), *sorted(found)]))
 
 
 def _fs(spark: SparkSession, path: str):

@@ -2,8 +2,9 @@
 
 Structured Streaming may run a micro-batch again after a failure, with the
 same batch id and the same rows.  Both sinks write each batch's output once
-through :func:`visitlens.sources.storage.write_once`, so a replayed batch
-finds its output committed and does nothing.
+through :func:`visitlens.sources.storage.write_once`.  A replayed batch finds
+its output committed and keeps it, but still runs, without writing anything:
+the stream's state is only saved by running the batch.
 
 * :class:`SnapshotSink` keeps a *small* keyed table (one row per month, week
   or landing page) and writes its full new version per batch, either
@@ -42,6 +43,14 @@ def _committed_batches(spark: SparkSession, root: str, prefix: str) -> list[tupl
     return sorted(out)
 
 
+def _already_written(batch: DataFrame, target: str) -> bool:
+    """Whether an earlier run committed this batch; if so, run it for its state alone."""
+    if storage.committed(batch.sparkSession, target) is None:
+        return False
+    batch.write.format("noop").mode("overwrite").save()
+    return True
+
+
 class SnapshotSink:
     """Small keyed table rewritten per micro-batch.
 
@@ -77,10 +86,10 @@ class SnapshotSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         target = f"{self.root}/snapshot-{batch_id:012d}"
-        if storage.committed(spark, target) is not None:
+        if _already_written(batch, target):
             return
         new = self._combine(self.latest(spark, before=batch_id), batch)
-        storage.write_once(new.coalesce(1), target)
+        storage.write_once(new, target)
 
     def read(self, spark: SparkSession) -> DataFrame | None:
         return self.latest(spark)
@@ -94,7 +103,9 @@ class ChangeLogSink:
         self.keys = list(keys)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        storage.write_once(batch.withColumn("_batch_id", F.lit(batch_id).cast("long")), f"{self.root}/batch-{batch_id:012d}")
+        target = f"{self.root}/batch-{batch_id:012d}"
+        if not _already_written(batch, target):
+            storage.write_once(batch.withColumn("_batch_id", F.lit(batch_id).cast("long")), target)
 
     def read(self, spark: SparkSession) -> DataFrame | None:
         """Latest row of every key (the row written by the highest batch id)."""
