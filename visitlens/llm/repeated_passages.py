@@ -95,7 +95,8 @@ def _later(hashes: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray
     order = np.argsort(hashes, kind="stable")
     same = hashes[order[1:]] == hashes[order[:-1]]
     member = np.zeros(len(order), bool)
-    member[1:], member[:-1] = same, member[:-1] | same
+    member[1:] = same
+    member[:-1] |= same
     order = order[member]
     order = order[np.lexsort((start[order], doc[order], hashes[order]))]
     h, d, s = hashes[order], doc[order], start[order]

@@ -40,12 +40,11 @@ def count_tokens(documents: DataFrame, *, folder: str | None = None, limit: int
             sizes = [len(ids) for ids in library.encode([t.decode() for t in batch.column("token").to_pylist()], num_threads=1)]
             yield pa.RecordBatch.from_arrays([batch.column("token"), batch.column("n"), pa.array(sizes, pa.float64())], ["token", "n", "value"])
 
-    texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"), F.monotonically_increasing_id().alias("row"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"), size)
     tokens = saved(token_counts(texts, _plain).mapInArrow(counted, "token binary, n long, value double"), "pretokens")
-    totals = token_totals(texts, _plain, tokens)
-    sizes = texts.select("row", "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
-    n = F.coalesce(F.col("total"), F.lit(0.0)).cast("long")
-    return sizes.join(totals, "row", "left").select("doc_id", "n_bytes", n.alias("n_tokens"), (n > limit).alias("over_limit"))
+    n = F.col("total").cast("long")
+    return token_totals(texts, _plain, tokens).select("doc_id", "n_bytes", n.alias("n_tokens"), (n > limit).alias("over_limit"))
 
 
 def document_token_counts(spark: SparkSession, source: str) -> DataFrame:

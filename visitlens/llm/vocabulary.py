@@ -41,13 +41,12 @@ def token_counts(texts: DataFrame, split: Split) -> DataFrame:
     return texts.select("text").mapInArrow(partial(_count, split=split), "token binary, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
-def _look_up(batches: Iterable[pa.RecordBatch], split: Split, common) -> Iterator[pa.RecordBatch]:
+def _look_up(batches: Iterable[pa.RecordBatch], split: Split, common, score) -> Iterator[pa.RecordBatch]:
     values = common.value
     for part in parts(batches):
-        n, known, total, rare, offsets = [], [], [], Counter(), [0]
-        keys, items = [], []
-        for text in part.column("text").to_pylist():
-            tokens = split(text)
+        n, known, total, offsets, keys, items = [], [], [], [0], [], []
+        texts = [split(t) for t in part.column("text").to_pylist()]
+        for tokens in texts:
             found = [v for v in map(values.get, tokens) if v is not None]
             n.append(len(tokens))
             known.append(len(found))
@@ -58,22 +57,29 @@ def _look_up(batches: Iterable[pa.RecordBatch], split: Split, common) -> Iterato
                 items.extend(rare.values())
             offsets.append(len(keys))
         others = pa.MapArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(keys, pa.binary()), pa.array(items, pa.int32()))
-        out = [part.column("row"), pa.array(n, pa.int64()), pa.array(known, pa.int64()), pa.array(total, pa.float64()), others]
-        yield pa.RecordBatch.from_arrays(out, ["row", "n", "known", "total", "rare"])
+        names = [c for c in part.schema.names if c != "text"]
+        scores = pa.array(score(texts) if score else [None] * len(texts), pa.float64())
+        out = [*map(part.column, names), pa.array(n, pa.int64()), pa.array(known, pa.int64()), pa.array(total, pa.float64()), scores, others]
+        yield pa.RecordBatch.from_arrays(out, [*names, "n", "known", "total", "score", "rare"])
 
 
-def token_totals(texts: DataFrame, split: Split, tokens: DataFrame) -> DataFrame:
-    """For each row of ``texts`` (row, text): its tokens n, those known, and the known ones' values in total.
+def token_totals(texts: DataFrame, split: Split, tokens: DataFrame, score: Callable | None = None) -> DataFrame:
+    """The columns of ``texts`` but ``text``, with its tokens n, those known, and the known ones' values in total.
 
     ``tokens`` is a saved table of token, n and value. The values of the COMMON most
     frequent tokens reach all tasks by broadcast; each text's frequencies of all other
-    tokens are joined with the table, and a token met in neither is not known.
+    tokens are joined with the table, and a token met in neither is not known. ``score``
+    gives a column of that name from the tokens of several texts.
     """
     top = tokens.orderBy(F.desc("n"), "token").limit(COMMON).select("token", "value").toArrow()
     common = texts.sparkSession.sparkContext.broadcast(dict(zip(top["token"].to_pylist(), top["value"].to_pylist(), strict=True)))
-    schema = "row long, n long, known long, total double, rare map<binary,int>"
-    seen = saved(texts.select("row", "text").mapInArrow(partial(_look_up, split=split, common=common), schema), "frequencies")
+    # Rows are numbered in the pass that writes them, as another pass might meet them in another order.
+    texts = texts.withColumn("row", F.monotonically_increasing_id())
+    kinds = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in texts.schema if f.name != "text")
+    schema = kinds + "n long, known long, total double, score double, rare map<binary,int>"
+    seen = saved(texts.mapInArrow(partial(_look_up, split=split, common=common, score=score), schema), "frequencies")
     rare = seen.select("row", F.explode("rare").alias("token", "times")).join(tokens.select("token", "value"), "token")
     rare = rare.groupBy("row").agg(F.sum("times").alias("more"), F.sum(F.col("times") * F.col("value")).alias("added"))
-    both = seen.select("row", "n", "known", "total").join(rare, "row", "left")
-    return both.select("row", "n", (F.col("known") + F.coalesce("more", F.lit(0))).alias("known"), (F.col("total") + F.coalesce("added", F.lit(0.0))).alias("total"))
+    both = seen.drop("rare").join(rare, "row", "left")
+    kept = [c for c in texts.columns if c not in ("text", "row")]
+    return both.select(*kept, "n", "score", (F.col("known") + F.coalesce("more", F.lit(0))).alias("known"), (F.col("total") + F.coalesce("added", F.lit(0.0))).alias("total"))
