@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("website_sessions", "website_pageviews", "web_orders")
+TABLES = ("website_sessions", "website_pageviews", "web_orders", "web_order_items")
 
 
 def duck(folder: str):

@@ -12,7 +12,6 @@ from visitlens.operators.landing import (
     bounced_sessions,
     first_pageview,
     landing_by_time,
-    landing_by_time_window,
     page_popularity,
 )
 from visitlens.sources.tables import PAGEVIEWS_SCHEMA
@@ -46,7 +45,6 @@ def test_landing_by_time_keeps_every_tie(views, rows):
         first = min(at for _, at, _ in vs)
         want.update((sid, first, url) for _, at, url in vs if at == first)
     assert Counter(tuple(r) for r in landing_by_time(views).collect()) == want
-    assert Counter(tuple(r) for r in landing_by_time_window(views).collect()) == want
 
 
 def test_first_pageview_and_bounces(views, rows):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from compare import diff, duck, rows_of_duck, rows_of_spark, same_rows
 
-from visitlens.plans import jobs, operator_reports, reports
+from visitlens.plans import customers, jobs, operator_reports, page_test_value, reports
 from visitlens.plans.sql import oracle_queries
 from visitlens.sources import load
 from visitlens.streaming import streams
@@ -16,10 +16,9 @@ WRITERS = (jobs, load, streams)
 
 
 def _build(name, spark, folder, scratch):
-    if hasattr(operator_reports, name):
-        return getattr(operator_reports, name)(spark, folder)
-    if hasattr(reports, name):
-        return getattr(reports, name)(spark, folder)
+    for module in (operator_reports, reports, customers, page_test_value):
+        if hasattr(module, name):
+            return getattr(module, name)(spark, folder)
     for module in WRITERS:
         if hasattr(module, name):
             return getattr(module, name)(spark, folder, target=scratch)

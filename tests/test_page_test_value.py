@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from visitlens.functions import TimeWindow
 from visitlens.plans import reports
 from visitlens.plans.page_test_value import billing_test_monthly_impact, lander_test_revenue_gain
 from visitlens.sources.tables import ORDERS_SCHEMA, PAGEVIEWS_SCHEMA, SESSIONS_SCHEMA, Tables
@@ -62,3 +63,19 @@ def test_traffic_reports_by_hand(spark):
     assert [r.asDict()["channel_group"] for r in reports.channel_groups(spark, t).collect()] == ["paid_nonbrand"]
     known = reports.orders_without_session(spark, Tables(t.sessions.where("website_session_id > 1"), t.pageviews, t.orders))
     assert sorted(r.order_id for r in known.collect()) == [1, 2]
+
+
+def test_page_reports_take_a_range(spark):
+    views = [(1, "2012-09-01", 1, "/home"), (2, "2012-10-01", 1, "/cart"), (3, "2012-10-02", 2, "/home"), (4, "2012-10-02", 2, "/cart")]
+    t = _tables(spark, [], views, [])
+    october = {"window": TimeWindow.closed("2012-10-01", "2012-11-01")}
+    assert [tuple(r) for r in reports.top_pages(spark, t, **october).collect()] == [("/cart", 2), ("/home", 1)]
+    assert {tuple(r) for r in reports.pageviews_per_session(spark, t, **october).collect()} == {(1, 1), (2, 2)}
+    assert {(r[0], r[2]) for r in reports.session_landings(spark, t, **october).collect()} == {(1, "/cart"), (2, "/home"), (2, "/cart")}
+    assert {tuple(r) for r in reports.top_entry_pages(spark, t, **october).collect()} == {(1, "/cart"), (1, "/home")}
+
+
+def test_steps_run_on_over_midnight(spark):
+    views = [(1, "2012-09-01", 1, "/home"), (2, "2012-09-01", 1, "/cart"), (3, "2012-09-02", 1, "/home"), (3, "2012-09-02", 1, "/home")]
+    found = {tuple(r) for r in reports.page_flow(spark, _tables(spark, [], views, [])).collect()}
+    assert found == {("/home", "/cart", 0, 1, 50.0), ("/cart", "/home", 0, 1, 100.0), ("/home", None, 1, 1, 50.0)}

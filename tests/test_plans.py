@@ -62,16 +62,7 @@ def test_url_filter_reaches_the_scan(spark, sf001):
     assert "In(pageview_url, [/cart,/lander-2,/products,/the-original-mr-fuzzy])" in text
 
 
-def test_landing_by_time_dedupes_without_another_shuffle(spark, sf001):
-    """Under a sort-merge join, removing repeated views reuses the join's (session, time) partitioning."""
-    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        text = plan(landing_by_time(Tables.read(spark, sf001).pageviews))
-    finally:
-        for k, v in saved.items():
-            spark.conf.set(k, v)
-    above_join = text.split("SortMergeJoin")[0]
-    assert "SortMergeJoin" in text and "Exchange" not in above_join
-    assert text.count("Exchange hashpartitioning") == 3
+def test_landing_by_time_cuts_sessions_before_the_shuffle(spark, sf001):
+    text = plan(landing_by_time(Tables.read(spark, sf001).pageviews))
+    assert "Join" not in text
+    assert "WindowGroupLimit" in text.split("Exchange hashpartitioning(website_session_id")[-1]

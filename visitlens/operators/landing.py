@@ -167,43 +167,30 @@ def page_popularity(pageviews: DataFrame, name: str = "pvc") -> DataFrame:
 def landing_by_time(pageviews: DataFrame) -> DataFrame:
     """Every view at its session's earliest time; tied views all survive.
 
-    The earliest time per session comes from an aggregate (hot sessions
-    collapse map-side), and views are matched back on the pair
-    (session, time).  Hashing on the pair spreads a hot session's rows over
-    many tasks, unlike a window partitioned by session.  Repeated rows of one
-    view (exact copies) are then removed by a distinct over all columns: it
-    is a hash aggregate with no buffer, and the (session, time) partitioning
-    of a sort-merge join already satisfies it, so it adds no shuffle there.
+    Spark keeps only each session's earliest views before the shuffle, so a hot
+    session sends few rows. Repeated rows of one view are removed afterwards.
     """
-    earliest = (
-        pageviews.where(F.col(AT).isNotNull())
-        .groupBy(SID)
-        .agg(F.min(AT).alias("_t"))
-        .withColumnRenamed(SID, "_sid")
-    )
-    # Session and time are taken from the view side, whose partitioning the distinct reuses.
-    matched = pageviews.join(
-        earliest,
-        (F.col(SID) == F.col("_sid")) & (F.col(AT) == F.col("_t")),
-        "inner",
-    ).select(SID, F.col(AT).alias("landing_time"), PID, F.col(URL).alias("landing_page"))
-    return matched.distinct().select(SID, "landing_time", "landing_page")
+    earliest = F.rank().over(Window.partitionBy(SID).orderBy(AT))
+    views = pageviews.where(F.col(AT).isNotNull()).select(SID, AT, PID, URL).withColumn("_rank", earliest)
+    return views.where("_rank = 1").distinct().select(SID, F.col(AT).alias("landing_time"), F.col(URL).alias("landing_page"))
 
 
-def landing_by_time_window(pageviews: DataFrame) -> DataFrame:
-    """Window form of :func:`landing_by_time`: ``rank() == 1`` over a session window.
+def page_flow(pageviews: DataFrame) -> DataFrame:
+    """Views per step from a page to the next one viewed in the session, or to the exit.
 
-    Simple, and Spark plans it with a group limit, but it sorts each whole
-    session in one task.  Kept for tests and small inputs.
+    Views follow each other by time, then by id. Steps within a day come from a window
+    over (session, day), and those to a later day from each day's first and last view.
+    So a session that never ends is spread over its days instead of sorted in one task.
     """
-    views = pageviews.dropDuplicates([PID])
-    w = Window.partitionBy(SID).orderBy(F.col(AT))
-    return (
-        views.where(F.col(AT).isNotNull())
-        .withColumn("_r", F.rank().over(w))
-        .where(F.col("_r") == 1)
-        .select(SID, F.col(AT).alias("landing_time"), F.col(URL).alias("landing_page"))
-    )
+    day = F.to_date(AT).alias("_day")
+    view = F.struct(AT, PID, URL)
+    in_day = Window.partitionBy(SID, "_day").orderBy(AT, PID)
+    within = pageviews.select(SID, AT, PID, URL, day).distinct().withColumn("_next", F.lead(F.struct(URL)).over(in_day)).where(F.col("_next").isNotNull())
+    days = pageviews.groupBy(SID, day).agg(F.min(view).alias("_first"), F.max(view).alias("_last"))
+    following = F.lead(F.struct(F.col("_first")[URL].alias(URL))).over(Window.partitionBy(SID).orderBy("_day"))
+    across = days.select(F.col("_last")[URL].alias(URL), following.alias("_next"))
+    steps = within.select(URL, "_next").unionByName(across)
+    return steps.groupBy(URL, F.col("_next")[URL].alias("next_url"), F.col("_next").isNull().cast("int").alias("is_exit")).agg(F.count("*").alias("views"))
 
 
 def bounce_rate(

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from visitlens.operators.landing import session_view_summary
 from visitlens.plans import reports
+from visitlens.plans.customers import visitor_facts_frame
 from visitlens.sources import storage
-from visitlens.sources.tables import SCHEMAS, Tables, table_path
+from visitlens.sources.tables import ORDERS, PAGEVIEWS, SESSIONS, Tables, table_path
 
 # The shop's 26 standard reports, in the order it reviews them.
 SUITE = (
@@ -57,7 +58,7 @@ def _target(spark: SparkSession, job: str, source, target: str | None) -> str:
             return target.rstrip("/")
         raise ValueError(f"{job}: pass target= when the input is not a table folder")
     root = target.rstrip("/") if target else storage.job_folder(spark, job, source)
-    return f"{root}/{storage.input_version(spark, [table_path(source, name) for name in SCHEMAS])}"
+    return f"{root}/{storage.input_version(spark, [table_path(source, name) for name in (SESSIONS, PAGEVIEWS, ORDERS)])}"
 
 
 def session_facts(spark: SparkSession, source, *, target: str | None = None) -> DataFrame:
@@ -74,6 +75,12 @@ def session_facts(spark: SparkSession, source, *, target: str | None = None) ->
     return spark.read.parquet(path)
 
 
+def visitor_facts(spark: SparkSession, source, *, target: str | None = None) -> DataFrame:
+    """Write and return one row per visitor, the shared base for customer reports."""
+    folder = _target(spark, "visitor_facts", source, target)
+    return spark.read.parquet(storage.write_once(visitor_facts_frame(Tables.of(spark, source)), folder))
+
+
 def report_suite(
     spark: SparkSession, source, *, target: str | None = None, parallel: int = 4
 ) -> DataFrame:

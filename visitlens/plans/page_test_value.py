@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.functions import TimeWindow
+from visitlens.operators.columns import THANK_YOU
 from visitlens.operators.landing import landing_summary
 from visitlens.sources.tables import Tables
 
@@ -80,6 +81,41 @@ def billing_test_monthly_impact(
     return _side_by_side(lift, seen).select("lift_usd", "month_sessions", (F.col("lift_usd") * F.col("month_sessions")).alias("monthly_impact_usd"))
 
 
+def page_test_significance(
+    spark: SparkSession, source, *, lander: TimeWindow = LANDER_TEST, billing: TimeWindow = BILLING_TEST
+) -> DataFrame:
+    """Whether the lander and billing tests show a real difference: conversions and their z-score.
+
+    Lander test: gsearch nonbrand sessions that landed on either page within ``lander``;
+    those with an order converted. Billing test: sessions that saw just one of the pages
+    within ``billing``; those that ever saw the thank-you page converted. A positive score
+    favours the new page; it is null where it would divide by zero.
+    """
+    t = Tables.of(spark, source)
+    tagged = t.sessions.where((F.col("utm_source") == "gsearch") & (F.col("utm_campaign") == "nonbrand")).select(SID)
+    landed = landing_summary(t.pageviews, lander, bounce=False).where(F.col("landing_page").isin("/home", "/lander-1"))
+    landed = landed.select(SID, (F.col("landing_page") == "/lander-1").alias("new")).join(tagged, SID)
+    seen = t.pageviews.where(billing.contains(F.col(AT)) & F.col(URL).isin("/billing", "/billing-2")).groupBy(SID)
+    seen = seen.agg(F.min(URL).alias("page"), F.max(URL).alias("other")).where("page = other").select(SID, (F.col("page") == "/billing-2").alias("new"))
+    thanked = t.pageviews.where(F.col(URL) == THANK_YOU)
+    return _compared("lander", landed, t.orders).unionByName(_compared("billing", seen, thanked))
+
+
+def _compared(test: str, exposed: DataFrame, converted: DataFrame) -> DataFrame:
+    """Sessions and conversions of the old and the new page, with the z-score of their difference."""
+    rows = exposed.join(converted.select(SID).distinct().withColumn("converted", F.lit(True)), SID, "left")
+    new, done = F.col("new"), F.col("converted").isNotNull()
+    counts = rows.agg(
+        F.count_if(~new).alias("old_sessions"), F.count_if(~new & done).alias("old_converted"),
+        F.count_if(new).alias("new_sessions"), F.count_if(new & done).alias("new_converted"),
+    )
+    n1, c1, n2, c2 = (F.col(c).cast("double") for c in counts.columns)
+    p = F.try_divide(c1 + c2, n1 + n2)
+    spread = F.sqrt(p * (1 - p) * (F.try_divide(F.lit(1.0), n1) + F.try_divide(F.lit(1.0), n2)))
+    score = F.try_divide(F.try_divide(c2, n2) - F.try_divide(c1, n1), spread)
+    return counts.select(F.lit(test).alias("test"), "*", score.alias("z_score"))
+
+
 def _side_by_side(a: DataFrame, b: DataFrame) -> DataFrame:
     """Two one-row tables as one row."""
     one = F.lit(1).alias("_one")

@@ -22,9 +22,11 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from visitlens.functions.exprs import (
     TimeWindow,
@@ -34,6 +36,7 @@ from visitlens.functions.exprs import (
     week_start_monday,
     week_start_sunday,
 )
+from visitlens.operators import landing
 from visitlens.operators.columns import AT, CHECKOUT_STEPS, PID, SID, URL
 from visitlens.operators.funnel import funnel_counts, funnel_flags, funnel_rates, variant_completion
 from visitlens.operators.landing import (
@@ -91,6 +94,11 @@ def _in(window: TimeWindow | None) -> "F.Column":
     return window.contains(F.col(AT)) if window is not None else F.lit(True)
 
 
+def _viewed(t: Tables, window: TimeWindow | None) -> Tables:
+    """The tables with only the views in ``window``; the summary of all views doesn't serve them."""
+    return t if window is None else replace(t, pageviews=t.pageviews.where(_in(window)), session_views=None)
+
+
 # Per-session pageview facts, from the shared summary when the caller computed
 # one (see Tables.session_views), else straight from the pageviews.
 
@@ -228,27 +236,27 @@ def bounce_by_channel_group(spark: SparkSession, source) -> DataFrame:
     ).select("channel_group", "sessions", "bounced_sessions", "bounce_rate_percent")
 
 
-def top_pages(spark: SparkSession, source) -> DataFrame:
-    """Distinct views per URL as stored, most viewed first."""
-    t = _tables(spark, source)
+def top_pages(spark: SparkSession, source, *, window: TimeWindow | None = None) -> DataFrame:
+    """Distinct views (those in ``window``, if given) per URL as stored, most viewed first."""
+    t = _viewed(_tables(spark, source), window)
     return page_popularity(t.pageviews, "pvc").select(URL, "pvc").orderBy(F.desc("pvc"), URL)
 
 
-def pageviews_per_session(spark: SparkSession, source) -> DataFrame:
-    """Distinct views of each session that has views (known to the sessions table or not)."""
-    t = _tables(spark, source)
+def pageviews_per_session(spark: SparkSession, source, *, window: TimeWindow | None = None) -> DataFrame:
+    """Distinct views (in ``window``) of each session that has any, known to the sessions table or not."""
+    t = _viewed(_tables(spark, source), window)
     return _depth(t, "pvc").select(SID, "pvc")
 
 
-def session_landings(spark: SparkSession, source) -> DataFrame:
-    """Each session's views at its earliest view time; tied views all appear."""
-    t = _tables(spark, source)
+def session_landings(spark: SparkSession, source, *, window: TimeWindow | None = None) -> DataFrame:
+    """Each session's views at its earliest view time (in ``window``); tied views all appear."""
+    t = _viewed(_tables(spark, source), window)
     return landing_by_time(t.pageviews)
 
 
-def top_entry_pages(spark: SparkSession, source) -> DataFrame:
-    """Sessions per entry page, the entry being the session's first view by id."""
-    t = _tables(spark, source)
+def top_entry_pages(spark: SparkSession, source, *, window: TimeWindow | None = None) -> DataFrame:
+    """Sessions per entry page, the entry being the session's first view by id (in ``window``)."""
+    t = _viewed(_tables(spark, source), window)
     return (
         _views(t)
         .groupBy("landing_page")
@@ -258,6 +266,13 @@ def top_entry_pages(spark: SparkSession, source) -> DataFrame:
     )
 
 
+def page_flow(spark: SparkSession, source) -> DataFrame:
+    """Where visitors go next from each page: views per step or exit, and their share of the page's views."""
+    steps = landing.page_flow(_tables(spark, source).pageviews)
+    total = F.sum("views").over(Window.partitionBy(URL))
+    return steps.withColumn("share_percent", ratio_half_up(F.col("views"), total, 2, 100))
+
+
 def first_pageview(spark: SparkSession, source) -> DataFrame:
     """Per session with views: first view by id, its URL, earliest view time and its Monday."""
     t = _tables(spark, source)

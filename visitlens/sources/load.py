@@ -1,11 +1,11 @@
 """Load raw table files into clean tables keyed by their id, quarantining bad rows.
 
-Rules, the same for the three tables:
+Rules, the same for all tables:
 
 * Every declared column is cast with ``try_cast``; a value present in the raw
   file that cannot be read as the declared type rejects the row.
 * A NULL in a required column (the key, the time, and for pageviews the
-  session id) rejects the row.
+  session id, for order items the order id) rejects the row.
 * Exact repeats of a row are kept once.
 * If one key appears with different values, all of its rows are rejected:
   there is no way to tell which version is right.
@@ -32,13 +32,14 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from visitlens.sources import storage
-from visitlens.sources.tables import KEYS, ORDERS, PAGEVIEWS, SCHEMAS, SESSIONS, table_path
+from visitlens.sources.tables import KEYS, ORDER_ITEMS, ORDERS, PAGEVIEWS, SCHEMAS, SESSIONS, table_path
 
 # Columns that must not be NULL, per table.
 REQUIRED = {
     SESSIONS: ("website_session_id", "created_at"),
     PAGEVIEWS: ("website_pageview_id", "website_session_id", "created_at"),
     ORDERS: ("order_id", "created_at"),
+    ORDER_ITEMS: ("order_item_id", "order_id", "created_at"),
 }
 
 CONFLICT = "conflicting versions of the key"
@@ -177,6 +178,11 @@ def load_web_orders(spark: SparkSession, source: str, *, target: str | None = No
     return load_table(spark, source, ORDERS, target=target)
 
 
+def load_web_order_items(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
+    """Clean order items table: one row per accepted item id; items of unknown orders are kept."""
+    return load_table(spark, source, ORDER_ITEMS, target=target)
+
+
 def quarantine_of(spark: SparkSession, source: str, name: str, *, target: str | None = None) -> DataFrame:
     """The quarantine written by :func:`load_table` for the same arguments."""
     target = _folder(spark, name, table_path(source, name), target)

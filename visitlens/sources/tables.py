@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 SESSIONS = "website_sessions"
 PAGEVIEWS = "website_pageviews"
 ORDERS = "web_orders"
+ORDER_ITEMS = "web_order_items"
 
 SESSIONS_SCHEMA = T.StructType(
     [
@@ -53,10 +54,22 @@ ORDERS_SCHEMA = T.StructType(
     ]
 )
 
-SCHEMAS = {SESSIONS: SESSIONS_SCHEMA, PAGEVIEWS: PAGEVIEWS_SCHEMA, ORDERS: ORDERS_SCHEMA}
+ORDER_ITEMS_SCHEMA = T.StructType(
+    [
+        T.StructField("order_item_id", T.LongType()),
+        T.StructField("created_at", T.TimestampNTZType()),
+        T.StructField("order_id", T.LongType()),
+        T.StructField("product_id", T.IntegerType()),
+        T.StructField("is_primary_item", T.IntegerType()),
+        T.StructField("price_usd", T.DoubleType()),
+        T.StructField("cogs_usd", T.DoubleType()),
+    ]
+)
+
+SCHEMAS = {SESSIONS: SESSIONS_SCHEMA, PAGEVIEWS: PAGEVIEWS_SCHEMA, ORDERS: ORDERS_SCHEMA, ORDER_ITEMS: ORDER_ITEMS_SCHEMA}
 
 # Primary key of each table.
-KEYS = {SESSIONS: "website_session_id", PAGEVIEWS: "website_pageview_id", ORDERS: "order_id"}
+KEYS = {SESSIONS: "website_session_id", PAGEVIEWS: "website_pageview_id", ORDERS: "order_id", ORDER_ITEMS: "order_item_id"}
 
 
 def table_path(folder: str, name: str) -> str:
