@@ -35,7 +35,7 @@ def fresh_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents in training sequences of equal length."""
+    """The pieces of all documents, with their token ids, in training sequences of equal length."""
     return packing.pack(docs)
 
 

@@ -84,8 +84,9 @@ def test_packing_places_every_token_once(odd):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.MODEL))
     ids = {i: np.array([*library.encode(t or "", add_special_tokens=False).ids, 1], "<u4") for i, t, _ in ODD}
     for mixture in (None, {"a": 0.7, None: 0.1}):
-        found = packing.pack(odd, mixture=mixture).collect()
+        found = packing.pack(odd, mixture=mixture).withColumn("ids_crc32", packing.ids_crc32("ids")).collect()
         for r in found:
+            assert r.ids == ids[r.doc_id][r.start : r.start + r.length].tolist()
             assert r.ids_crc32 == crc32(ids[r.doc_id][r.start : r.start + r.length].tobytes()) and r.doc_tokens == len(ids[r.doc_id])
         assert sum(r.length for r in found) == sum(len(ids[i]) for i, _, _ in ODD)
         filled = Counter()

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from visitlens.llm.shared import saved
 from visitlens.llm.subwords import vocabulary_file, word_encoder
@@ -29,27 +30,29 @@ PIECE = 256
 #: Tokens of one partition, which a task holds at 2 bytes each.
 PARTITION = 4 << 20
 
-PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids array<int>"
 
 
 def _packed(documents: pa.Table, shares: pa.Table) -> pa.Table:
     """Deal one partition's documents into sequences."""
     names = [f.split(" ")[0] for f in PIECES.split(", ")]
     out: list[tuple] = []
+    dealt: list[bytes] = []
     documents = documents.sort_by([("doc_id", "ascending")])
     share = dict(zip(shares["queue"].to_pylist(), shares["share"].to_pylist(), strict=True))
     owed = dict(zip(shares["queue"].to_pylist(), shares["carried"].to_pylist(), strict=True))
     texts: dict = {s: deque() for s in sorted(share, key=lambda s: (s is None, s))}
     for doc_id, source, ids in zip(*(documents[c].to_pylist() for c in ("doc_id", "source", "ids")), strict=True):
-        texts[source].append((doc_id, np.frombuffer(ids, "<u2").astype("<u4").tobytes()))
+        texts[source].append((doc_id, ids))
     at = dict.fromkeys(texts, 0)
     sequence = (documents["part"][0].as_py() if documents.num_rows else 0) << 32
 
     def serve(source, most: int, filled: int) -> int:
         doc_id, ids = texts[source][0]
-        start, n = at[source], len(ids) // 4
+        start, n = at[source], len(ids) // 2
         size = min(most, n - start, LENGTH - filled)
-        out.append((doc_id, start, size, crc32(ids[4 * start : 4 * (start + size)]), n, sequence, filled))
+        out.append((doc_id, start, size, n, sequence, filled))
+        dealt.append(ids[2 * start : 2 * (start + size)])
         owed[source] -= size
         at[source] = start + size
         if at[source] == n:
@@ -65,14 +68,16 @@ def _packed(documents: pa.Table, shares: pa.Table) -> pa.Table:
         while filled < LENGTH and waiting:
             served = filled
             for source in waiting:
-                while filled < LENGTH and texts[source] and owed[source] >= min(PIECE, len(texts[source][0][1]) // 4 - at[source]):
+                while filled < LENGTH and texts[source] and owed[source] >= min(PIECE, len(texts[source][0][1]) // 2 - at[source]):
                     filled += serve(source, int(owed[source]), filled)
             waiting = [s for s in waiting if texts[s]]
             if filled == served and waiting:
                 filled += serve(max(waiting, key=owed.__getitem__), PIECE, filled)
         sequence += 1
-    columns = zip(*out, strict=True) if out else [[]] * len(names)
-    return pa.table([pa.array(c, pa.int64()) for c in columns], names)
+    columns = zip(*out, strict=True) if out else [[]] * (len(names) - 1)
+    ends = np.cumsum([0, *map(len, dealt)]) // 2
+    ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(dealt), "<u2").astype(np.int32)))
+    return pa.table([*(pa.array(c, pa.int64()) for c in columns), ids], names)
 
 
 def pack(documents: DataFrame, *, mixture: dict[str | None, float] | None = None, folder: str | None = None) -> DataFrame:
@@ -80,7 +85,7 @@ def pack(documents: DataFrame, *, mixture: dict[str | None, float] | None = None
 
     A document's tokens are its ids by MODEL and the id END; a null or empty text is END
     alone. Each token lies in exactly one piece: ``length`` tokens from ``start`` of its
-    document at ``offset`` of sequence ``sequence_id``. Only a partition's last sequence
+    document at ``offset`` of sequence ``sequence_id``, and ``ids`` holds them. Only a partition's last sequence
     can be short. ``mixture`` gives target shares of tokens by source; without it, each
     source's own share of all tokens is its target, so that all queues end together.
     Sources that it doesn't name fill up what the others leave. A null source is a
@@ -113,6 +118,14 @@ def pack(documents: DataFrame, *, mixture: dict[str | None, float] | None = None
     return tokens.drop("n").groupBy("part").cogroup(shares.groupBy("of")).applyInArrow(_packed, PIECES)
 
 
+@F.arrow_udf(LongType())
+def ids_crc32(ids: pa.Array) -> pa.Array:
+    """The CRC-32 of each list of ids, taken as 4 bytes each, lowest first."""
+    data, ends = memoryview(ids.values.to_numpy().astype("<u4").tobytes()), (4 * ids.offsets.to_numpy().astype(np.int64)).tolist()
+    return pa.array([crc32(data[lo:hi]) for lo, hi in zip(ends, ends[1:], strict=False)], pa.int64())
+
+
 def packed_documents(spark: SparkSession, source: str) -> DataFrame:
-    """Pieces of all texts of the table ``documents`` in the folder ``source``."""
-    return pack(spark.read.parquet(f"{source}/documents.parquet"))
+    """Pieces of all texts of the table ``documents`` in the folder ``source``, with a digest in place of their ids."""
+    pieces = pack(spark.read.parquet(f"{source}/documents.parquet"))
+    return pieces.select("doc_id", "start", "length", ids_crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
