@@ -14,7 +14,7 @@ import pyarrow as pa
 from odd_rows import LONG, ODD
 from pyspark.sql import functions as F
 
-from visitlens.llm import merge_dropout, near_duplicates, packing, repeated_passages, text_likelihood, token_counts
+from visitlens.llm import merge_dropout, near_duplicates, packing, repeated_passages, text_likelihood, token_counts, vocabulary
 from visitlens.llm.line_quality import LineField, fit_field, line_features, quality
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -137,6 +137,30 @@ def test_base_likelihood_by_hand(documents):
     assert found[3].held_out and not found[1].held_out
 
 
+def test_likelihood_learns_word_order_from_late_parts_of_texts(documents):
+    draw = random.Random(3)
+    names = ["red", "green", "blue", "black", "white", "brown", "grey"]
+    same = " ".join(draw.choices(names, k=2500))
+    cycle = names * 1500
+    mixed = draw.sample(cycle, len(cycle))
+    scores = []
+    for late in (cycle, mixed):
+        rows = [(i, f"{same} {' '.join(late)}", "s") for i in range(3)] + [(9, " ".join(names * 50), "s")]
+        found = text_likelihood.likelihoods(documents(*rows), F.col("doc_id") == 9).where("held_out").first()
+        scores.append(found.score / found.n_tokens)
+    assert scores[0] > scores[1] + 0.1
+
+
+def test_likelihood_is_the_same_when_word_frequencies_are_joined(documents, monkeypatch):
+    rows = [(i, " ".join(f"word{(i * j) % 40}" for j in range(60)), "s") for i in range(20)]
+    scores = []
+    for common in (1 << 18, 5):
+        monkeypatch.setattr(vocabulary, "COMMON", common)
+        found = text_likelihood.likelihoods(documents(*rows), F.col("doc_id") == 7).collect()
+        scores.append([r.score for r in sorted(found, key=lambda r: r.doc_id)])
+    assert np.allclose(*scores, rtol=1e-4)
+
+
 def test_empty_tables_give_empty_results(empty):
     for found in (near_duplicates.near_duplicates(empty), repeated_passages.without_repeats(empty), token_counts.count_tokens(empty), packing.pack(empty), merge_dropout.encode(empty), text_likelihood.likelihoods(empty, F.lit(False))):
         assert found.count() == 0

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import repeat
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitlens.llm.shared import saved
@@ -41,45 +42,60 @@ def token_counts(texts: DataFrame, split: Split) -> DataFrame:
     return texts.select("text").mapInArrow(partial(_count, split=split), "token binary, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
+def most_frequent(tokens: DataFrame) -> pa.Table:
+    """The rows of the COMMON most frequent of ``tokens``."""
+    return tokens.orderBy(F.desc("n"), "token").limit(COMMON).toArrow()
+
+
 def _look_up(batches: Iterable[pa.RecordBatch], split: Split, common, score) -> Iterator[pa.RecordBatch]:
     values = common.value
     for part in parts(batches):
         n, known, total, offsets, keys, items = [], [], [], [0], [], []
         texts = [split(t) for t in part.column("text").to_pylist()]
-        for tokens in texts:
+        scores, details = score(texts) if score else ([None] * len(texts), repeat(()))
+        for tokens, detail in zip(texts, details, strict=False):
             found = [v for v in map(values.get, tokens) if v is not None]
             n.append(len(tokens))
             known.append(len(found))
             total.append(float(sum(found)))
-            if len(found) < len(tokens):
+            if len(found) < len(tokens) and score:
+                each: dict[bytes, list[float]] = {}
+                for t, d in zip(tokens, detail, strict=True):
+                    if t not in values:
+                        each.setdefault(t, []).append(d)
+                keys.extend(each.keys())
+                items.extend(each.values())
+            elif len(found) < len(tokens):
                 rare = Counter(t for t in tokens if t not in values)
                 keys.extend(rare.keys())
                 items.extend(rare.values())
             offsets.append(len(keys))
-        others = pa.MapArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(keys, pa.binary()), pa.array(items, pa.int32()))
+        others = pa.MapArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(keys, pa.binary()), pa.array(items, pa.list_(pa.float64()) if score else pa.int32()))
         names = [c for c in part.schema.names if c != "text"]
-        scores = pa.array(score(texts) if score else [None] * len(texts), pa.float64())
-        out = [*map(part.column, names), pa.array(n, pa.int64()), pa.array(known, pa.int64()), pa.array(total, pa.float64()), scores, others]
+        out = [*map(part.column, names), pa.array(n, pa.int64()), pa.array(known, pa.int64()), pa.array(total, pa.float64()), pa.array(scores, pa.float64()), others]
         yield pa.RecordBatch.from_arrays(out, [*names, "n", "known", "total", "score", "rare"])
 
 
-def token_totals(texts: DataFrame, split: Split, tokens: DataFrame, score: Callable | None = None) -> DataFrame:
+def token_totals(texts: DataFrame, split: Split, tokens: DataFrame, score: Callable | None = None, gain: Callable[[Column, Column], Column] | None = None) -> DataFrame:
     """The columns of ``texts`` but ``text``, with its tokens n, those known, and the known ones' values in total.
 
     ``tokens`` is a saved table of token, n and value. The values of the COMMON most
     frequent tokens reach all tasks by broadcast; each text's frequencies of all other
     tokens are joined with the table, and a token met in neither is not known. ``score``
-    gives a column of that name from the tokens of several texts.
+    gives a column of that name from the tokens of several texts, and a number for each
+    token; ``gain`` tells from that number and n what a joined token adds to the score.
     """
-    top = tokens.orderBy(F.desc("n"), "token").limit(COMMON).select("token", "value").toArrow()
+    top = most_frequent(tokens)
     common = texts.sparkSession.sparkContext.broadcast(dict(zip(top["token"].to_pylist(), top["value"].to_pylist(), strict=True)))
     # Rows are numbered in the pass that writes them, as another pass might meet them in another order.
     texts = texts.withColumn("row", F.monotonically_increasing_id())
     kinds = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in texts.schema if f.name != "text")
-    schema = kinds + "n long, known long, total double, score double, rare map<binary,int>"
+    schema = kinds + f"n long, known long, total double, score double, rare map<binary,{'array<double>' if score else 'int'}>"
     seen = saved(texts.mapInArrow(partial(_look_up, split=split, common=common, score=score), schema), "frequencies")
-    rare = seen.select("row", F.explode("rare").alias("token", "times")).join(tokens.select("token", "value"), "token")
-    rare = rare.groupBy("row").agg(F.sum("times").alias("more"), F.sum(F.col("times") * F.col("value")).alias("added"))
+    rare = seen.select("row", F.explode("rare").alias("token", "found")).join(tokens.select("token", "n", "value"), "token")
+    times = F.size("found") if score else F.col("found")
+    gained = F.aggregate("found", F.lit(0.0), lambda sum, x: sum + gain(x, F.col("n"))) if gain else F.lit(0.0)
+    rare = rare.groupBy("row").agg(F.sum(times).alias("more"), F.sum(times * F.col("value")).alias("added"), F.sum(gained).alias("gained"))
     both = seen.drop("rare").join(rare, "row", "left")
     kept = [c for c in texts.columns if c not in ("text", "row")]
-    return both.select(*kept, "n", "score", (F.col("known") + F.coalesce("more", F.lit(0))).alias("known"), (F.col("total") + F.coalesce("added", F.lit(0.0))).alias("total"))
+    return both.select(*kept, "n", (F.col("score") + F.coalesce("gained", F.lit(0.0))).alias("score"), (F.col("known") + F.coalesce("more", F.lit(0))).alias("known"), (F.col("total") + F.coalesce("added", F.lit(0.0))).alias("total"))
