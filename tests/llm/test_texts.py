@@ -60,6 +60,13 @@ def test_repeated_passages_equal_a_plain_search(documents):
     assert {r.row for r in found.collect()} == {7}
 
 
+def test_texts_keep_their_lines_around_removed_passages(documents):
+    passage = " ".join(f"p{i}" for i in range(25))
+    texts = ["def f():\n    return  1\n", f"{passage}\n", f"if a:\n    {passage}\n    b\n", f"c {passage} d\te", f"{passage}\n  f", f"g\n{passage}", passage]
+    found = repeated_passages.without_repeats(documents(*[(i, t, "s") for i, t in enumerate(texts)])).collect()
+    assert [r.text for r in sorted(found, key=lambda r: r.doc_id)] == [*texts[:2], "if a:\n    b\n", "c d\te", "  f", "g", ""]
+
+
 def test_token_counts_and_pieces_equal_the_library(odd):
     from sentencepiece import SentencePieceProcessor
 

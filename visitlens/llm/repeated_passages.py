@@ -13,9 +13,9 @@ documents reaches its bucket only once per batch.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,8 @@ GRAM = 6
 #: Text bytes per bucket: about three million windows, which one task sorts in memory.
 BUCKET_BYTES = 16 << 20
 
+_WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+
 SENT = "bucket int, hashes binary, runs binary, settled binary"
 SPANS = "doc_key long, text_key long, first int, last int"
 
@@ -124,19 +126,41 @@ def _spans(table: pa.Table) -> pa.Table:
     return pa.table([pa.array(spans[:, i], k) for i, k in enumerate(kinds)], ["doc_key", "text_key", "first", "last"])
 
 
+def _without(text: bytes, spans: list[dict]) -> tuple[bytes, int]:
+    """``text`` less the words in ``spans``, and how many those are.
+
+    Of the blanks around a passage, those after it stay if they end its line, else those before it.
+    """
+    words = [m.span() for m in _WORD.finditer(text)]
+    gone = np.zeros(len(words) + 2, bool)
+    for span in spans:
+        gone[span["first"] + 1 : span["last"] + 1] = True
+    edges = np.flatnonzero(gone[1:] != gone[:-1]).tolist()
+    out, at = [], 0
+    for first, last in zip(edges[::2], edges[1::2], strict=True):
+        begin = words[first - 1][1] if first else 0
+        end = words[last][0] if last < len(words) else len(text)
+        before, after = text[begin : words[first][0]], text[words[last - 1][1] : end]
+        if not first:
+            blanks = after[after.rfind(b"\n") + 1 :] if b"\n" in after and last < len(words) else b""
+        elif b"\n" in after:
+            blanks = after
+        else:
+            blanks = before if last < len(words) else b""
+        out += [text[at:begin], blanks]
+        at = end
+    return b"".join([*out, text[at:]]), int(gone.sum())
+
+
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in parts(batches):
         kept, n_words, n_removed = [], [], []
         for text, spans in zip(part.column("text").to_pylist(), part.column("spans").to_pylist(), strict=True):
-            words = (text or b"").split()
-            n_words.append(len(words))
-            if spans:
-                stay = np.ones(len(words), bool)
-                for span in spans:
-                    stay[span["first"] : span["last"]] = False
-                words = list(compress(words, stay.tolist()))
-            n_removed.append(n_words[-1] - len(words))
-            kept.append(b" ".join(words))
+            text = text or b""
+            n_words.append(len(text.split()))
+            text, removed = _without(text, spans) if spans else (text, 0)
+            n_removed.append(removed)
+            kept.append(text)
         out = [part.column("document"), pa.array(kept, pa.binary()), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())]
         yield pa.RecordBatch.from_arrays(out, ["document", "kept", "n_words", "n_removed"])
 
@@ -144,7 +168,7 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def without_repeats(documents: DataFrame) -> DataFrame:
     """The documents' columns with ``text`` less its repeated passages, and n_words and n_removed.
 
-    A text's kept words are joined by single spaces; a null text gives an empty one.
+    All else in a text stays as it is, line breaks and indentation too; a null text gives an empty one.
     ``n_words`` counts the words before the cut. Windows are judged on the input. A row
     without a doc_id comes before all others, and rows that share a doc_id don't count as
     earlier than each other. Columns of the input named n_words or n_removed are replaced.
@@ -165,6 +189,6 @@ def without_repeats(documents: DataFrame) -> DataFrame:
 
 
 def removal_digests(spark: SparkSession, source: str) -> DataFrame:
-    """For each row of ``documents``: how many words were removed, and the SHA-256 of those kept."""
+    """For each row of ``documents``: how many words were removed, and the SHA-256 of those kept, joined by single spaces."""
     kept = without_repeats(spark.read.parquet(f"{source}/documents.parquet"))
-    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.trim(F.regexp_replace("text", r"[ \t-\r]+", " ")), 256).alias("kept_sha256"))
