@@ -132,6 +132,15 @@ def test_line_field_tells_held_out_texts_apart(documents, spark):
     assert np.mean([(r.score >= 0.5) == (r.doc_id % 3 > 0) for r in found]) > 0.97
 
 
+def test_line_field_learns_from_late_lines(documents, spark):
+    good, bad = "some plain words in a line", "BUY NOW!! CHEAP!! 999"
+    rows = [(i, "\n".join([good] * 250 + [bad if i % 2 else good] * 250), "s") for i in range(40)]
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(40)], "doc_id long, quality int")
+    docs = documents(*rows)
+    found = docs.select("doc_id", quality(F.col("text"), fit_field(docs, labels)).alias("score")).collect()
+    assert all((r.score >= 0.5) == (r.doc_id % 2 == 0) for r in found)
+
+
 def test_base_likelihood_by_hand(documents):
     rows = [(1, "a b b", "s"), (2, "B c", "s"), (3, "a d", "s"), (4, None, "s")]
     found = {r.doc_id: r for r in text_likelihood.likelihoods(documents(*rows), F.col("doc_id") == 3).collect()}

@@ -20,8 +20,8 @@ from visitlens.llm.texts import flat, parts, word_hashes
 
 #: The field is fitted on so many labelled documents at most, chosen by a hash of their ids.
 SAMPLE = 6000
-#: Lines of a document that fitting looks at; scoring reads all lines.
-FITTED_LINES = 200
+#: Lines of all these documents together; with longer documents, fewer are taken, each of them whole.
+LINES = 1_200_000
 
 _CLASS = np.full(256, 7, np.uint8)  # other signs
 for _k, _codes in enumerate((range(97, 123), range(65, 91), range(48, 58), range(128, 256), b" \t\r\n", b".,", b"!")):
@@ -158,7 +158,7 @@ class LineField:
 def _fitting(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in parts(batches):
         features, sizes, first = line_features(part.column("text"))
-        rows = [slice(lo, min(hi, lo + FITTED_LINES)) for lo, hi in zip(first, first[1:], strict=False)]
+        rows = [slice(lo, hi) for lo, hi in zip(first, first[1:], strict=False)]
         table = [[features[r].astype(np.float32).tobytes() for r in rows], [sizes[r].tobytes() for r in rows]]
         yield pa.RecordBatch.from_arrays([part.column("good"), *(pa.array(t, pa.binary()) for t in table)], ["good", "features", "sizes"])
 
@@ -167,8 +167,14 @@ def fit_field(documents: DataFrame, labels: DataFrame) -> LineField:
     """Fit a field on documents marked by ``labels`` (doc_id, quality: 1 good, 0 bad); without any, all scores are 0.5."""
     chosen = labels.where("doc_id is not null and quality is not null").select("doc_id", (F.col("quality") == 1).alias("good"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
-    texts = documents.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id").select("good", "text")
-    rows = texts.mapInArrow(_fitting, "good boolean, features binary, sizes binary").toArrow()
+    texts = documents.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id")
+    place = F.xxhash64("doc_id")
+    lines = F.coalesce(F.octet_length("text") - F.octet_length(F.replace(F.col("text").cast("string"), F.lit("\n"), F.lit(""))), F.lit(0)) + 1
+    sizes = texts.select(place.alias("place"), lines.alias("lines")).toArrow().sort_by("place")
+    fit = max(int((np.cumsum(sizes["lines"].to_numpy()) <= LINES).sum()), 1)
+    if fit < sizes.num_rows:
+        texts = texts.where(place <= sizes["place"][fit - 1].as_py())
+    rows = texts.select("good", "text").mapInArrow(_fitting, "good boolean, features binary, sizes binary").toArrow()
     if not rows.num_rows:
         return LineField()
     sizes = [np.frombuffer(s) for s in rows["sizes"].to_pylist()]
