@@ -85,6 +85,20 @@ def test_dropout_varies_pieces_and_keeps_texts(odd):
     assert pieces[0] == pieces[1] != pieces[2]
 
 
+def test_dropout_varies_a_word_within_a_text(documents):
+    text = " ".join(["international"] * 2000)
+    row = merge_dropout.encode(documents((1, text, "s"))).first()
+    table = merge_dropout.pieces(merge_dropout.vocabulary_file(merge_dropout.MODEL)).content
+    words, now = Counter(), []
+    for p in row.pieces:
+        if table[p].startswith(b" ") and now:
+            words[tuple(now)] += 1
+            now = []
+        now.append(p)
+    words[tuple(now)] += 1
+    assert len(words) > 20 and 0.1 < max(words.values()) / 2000 < 0.9
+
+
 def test_packing_places_every_token_once(odd):
     from tokenizers import Tokenizer
 

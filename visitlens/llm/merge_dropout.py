@@ -1,48 +1,94 @@
 """SentencePiece encoding with merge dropout, and its lossless inverse.
 
 Encoding merges characters by a vocabulary's priorities. With dropout, a keyed hash passes
-over some of the merges when their turn comes, so that equal words get varied pieces. The
-hash depends on the seed, the document's variant, the word, the merge and its place, never
-on the machine or the order of rows: a repeated run gives the same pieces.
+over some of the merges when their turn comes, so that equal words get varied pieces, also
+within a document. The hash depends on the seed, the document's id, the word's place in it
+and the turn, never on the machine or the order of rows: a repeated run gives the same pieces.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlens.llm.subwords import REMEMBERED, Pieces, pieces, pretokens, vocabulary_file
+from visitlens.llm.subwords import REMEMBERED, Pieces, pieces, pretokens, skipped, vocabulary_file
 from visitlens.llm.texts import flat, mix, parts
 
 MODEL = "piece_bpe_32k.model"
 SKIP = 0.1
-#: A document's id chooses one of so many segmentations of each word.
-VARIANTS = 4
 
-_known: dict[tuple, dict[bytes, bytes]] = {}
+#: Words with their usual piece ids and their number of symbols.
+_known: dict[bytes, tuple[bytes, int]] = {}
 
 
-def _encode(table: Pieces, words: list[bytes], key: int, skip: float) -> Iterable[tuple[bytes, bytes]]:
-    """Each word with its piece ids, 2 bytes each."""
+def _encode(table: Pieces, words: list[bytes], keys: np.ndarray | None = None, skip: float = 0.0) -> list[tuple[bytes, int]]:
+    """Each word's piece ids, 2 bytes each, and the number of symbols they were merged from."""
     symbols, lengths = table.symbols([w.decode() for w in words])
-    content = pa.array(words, pa.binary())
-    data, offsets = flat(content)
-    codes = np.append(np.cumsum((data.astype(np.uint64) + np.uint64(1)) * mix(np.arange(len(data), dtype=np.uint64) - np.repeat(offsets[:-1], np.diff(offsets)).astype(np.uint64))), np.uint64(0))
-    ends = codes[offsets[1:] - 1]
-    keys = mix(np.diff(ends, prepend=np.uint64(0)) ^ np.uint64(key))
     order, found, sizes = table.merges.apply(symbols, lengths, keys, skip)
     ids, to = found.astype("<u2").tobytes(), (2 * np.cumsum(sizes)).tolist()
-    return ((words[i], ids[lo:hi]) for i, lo, hi in zip(order.tolist(), [0, *to], to, strict=False))
+    out: list = [None] * len(words)
+    for i, n, lo, hi in zip(order.tolist(), lengths[order].tolist(), [0, *to], to, strict=False):
+        out[i] = ids[lo:hi], n
+    return out
+
+
+def _patterns(keys: np.ndarray, symbols: np.ndarray, skip: float) -> np.ndarray:
+    """The turns at which each word passes over a merge, one bit each; a long word's key stands for its own."""
+    # Each merge brings up to two new pairs, so that a word has fewer turns than three times its symbols.
+    turns = 3 * (symbols - 1)
+    short = turns < 64
+    found, live = np.where(short, np.uint64(0), keys), np.flatnonzero(short)
+    for turn in range(63):
+        live = live[turns[live] > turn]
+        found[live] |= skipped(keys[live], turn, skip).astype(np.uint64) << np.uint64(turn)
+    return found
+
+
+def _varied(table: Pieces, tokens: list[bytes], keys: np.ndarray, skip: float) -> list[bytes]:
+    """The piece ids of each token, merged with dropout by its own key.
+
+    Tokens that pass over none of their merges have the word's usual pieces. Of the others,
+    equal words that pass over the same turns are merged once.
+    """
+    names = list(set(tokens))
+    if len(_known) > REMEMBERED:
+        _known.clear()
+    if new := [w for w in names if w not in _known]:
+        _known.update(zip(new, _encode(table, new), strict=True))
+    usual = [_known[w] for w in names]
+    word = np.fromiter(map(dict(zip(names, range(len(names)), strict=True)).__getitem__, tokens), np.int64, len(tokens))
+    out = [usual[i][0] for i in word.tolist()]
+    symbols = np.array([n for _, n in usual], np.int64)
+    merges = (symbols - np.array([len(ids) // 2 for ids, _ in usual], np.int64))[word]
+    rows, live, turn = [np.zeros(0, np.int64)], np.flatnonzero(merges), 0
+    while skip and len(live):
+        passed = skipped(keys[live], turn, skip)
+        rows.append(live[passed])
+        turn += 1
+        live = live[~passed]
+        live = live[merges[live] > turn]
+    at = np.concatenate(rows)
+    if len(at):
+        pattern = _patterns(keys[at], symbols[word[at]], skip)
+        order = np.lexsort((pattern, word[at]))
+        at, pattern = at[order], pattern[order]
+        new = np.append(True, (word[at[1:]] != word[at[:-1]]) | (pattern[1:] != pattern[:-1]))
+        found = _encode(table, [tokens[i] for i in at[new].tolist()], keys[at[new]], skip)
+        for i, k in zip(at.tolist(), (np.cumsum(new) - 1).tolist(), strict=True):
+            out[i] = found[k][0]
+    return out
 
 
 def encode(documents: DataFrame, *, seed: int = 1, skip: float = SKIP, folder: str | None = None) -> DataFrame:
     """``doc_id``, ``text`` and the text's piece ids ``pieces``, merged with dropout ``skip`` (0: the library's own pieces).
 
-    A null text has null pieces, an empty one none. Rows without a doc_id share a variant.
+    A null text has null pieces, an empty one none. Rows without a doc_id count as having the id 0.
     """
     model = documents.sparkSession.sparkContext.broadcast(vocabulary_file(MODEL, folder))
 
@@ -50,18 +96,12 @@ def encode(documents: DataFrame, *, seed: int = 1, skip: float = SKIP, folder: s
         table = pieces(model.value)
         for part in parts(batches):
             ids = part.column("doc_id").fill_null(0).to_numpy().astype(np.uint64)
-            variants = mix(ids + np.uint64(seed)) % np.uint64(VARIANTS)
             words = [pretokens(t) for t in part.column("text").to_pylist()]
-            out: list[bytes] = [b""] * len(words)
-            for v in range(VARIANTS):
-                known = _known.setdefault((seed, skip, v), {})
-                if len(known) > REMEMBERED // VARIANTS:
-                    known.clear()
-                rows = np.flatnonzero(variants == v).tolist()
-                if new := list(set().union(*(words[i] for i in rows)).difference(known)):
-                    known.update(_encode(table, new, int(mix(np.array([seed * VARIANTS + v], np.uint64))[0]), skip))
-                for i in rows:
-                    out[i] = b"".join(map(known.__getitem__, words[i]))
+            ends = np.cumsum([0, *map(len, words)])
+            places = np.arange(ends[-1]) - np.repeat(ends[:-1], np.diff(ends))
+            keys = mix(np.repeat(mix(mix(ids) + np.uint64(seed)), np.diff(ends)) + places.astype(np.uint64))
+            found = _varied(table, list(chain.from_iterable(words)), keys, skip)
+            out = [b"".join(found[lo:hi]) for lo, hi in zip(ends.tolist(), ends[1:].tolist(), strict=False)]
             offsets = pa.array(np.cumsum([0, *map(len, out)]) // 2, pa.int32())
             values = pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(out), "<u2").astype(np.int32)))
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("text"), values], ["doc_id", "text", "pieces"])
@@ -77,11 +117,16 @@ def decode(encoded: DataFrame, *, folder: str | None = None) -> DataFrame:
     columns = [c for c in encoded.columns if c != "decoded"]
 
     def spelled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        content = pieces(model.value).content
+        content = pa.array(pieces(model.value).content, pa.large_binary())
         for batch in batches:
             for lo in range(0, batch.num_rows, 500):
                 part = batch.slice(lo, 500)
-                texts = [None if p is None else b"".join(map(content.__getitem__, p))[1:] for p in part.column("pieces").to_pylist()]
+                lists = part.column("pieces")
+                # The pieces' bytes lie one after another, so that each text is a stretch of them.
+                data, ends = flat(content.take(lists.flatten()))
+                ends = ends[np.cumsum([0, *pc.fill_null(pc.list_value_length(lists), 0).to_pylist()])].tolist()
+                data = data.tobytes()
+                texts = [data[lo + 1 : hi] if known else None for lo, hi, known in zip(ends, ends[1:], lists.is_valid().to_pylist(), strict=False)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], [*columns, "decoded"])
 
     rows = encoded.select(*columns)

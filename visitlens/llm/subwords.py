@@ -30,6 +30,11 @@ def vocabulary_file(name: str, folder: str | None = None) -> bytes:
         return f.read()
 
 
+def skipped(keys: np.ndarray, turn: int, skip: float) -> np.ndarray:
+    """Which words pass over the merge whose turn it is: a share of ``skip``, by a hash of their keys."""
+    return mix(keys ^ mix(np.array([turn + 1], np.uint64))) < np.uint64(int(skip * 2.0**64))
+
+
 class Merges:
     """Pairs of symbols that may merge: left, right, their merged symbol and its priority (lowest first)."""
 
@@ -49,7 +54,7 @@ class Merges:
 
         Returns the words' order in the result, the symbols left, and how many each has.
         With ``skip``, that share of candidate merges is passed over when its turn comes;
-        a hash of the word's key, the merge and its place decides.
+        a hash of the word's key and the turn decides.
         """
         order = np.argsort(lengths, kind="stable")
         starts = np.cumsum(lengths) - lengths
@@ -67,8 +72,7 @@ class Merges:
 
     def _merge(self, table: np.ndarray, keys: np.ndarray | None, skip: float) -> None:
         width = table.shape[1]
-        columns, rows, work = np.arange(width), np.arange(len(table)), table.copy()
-        place = np.tile(columns, (len(table), 1)) if skip else None
+        columns, rows, work, turn = np.arange(width), np.arange(len(table)), table.copy(), 0
         agenda = self._find(work[:, :-1], work[:, 1:])
         while len(rows):
             at = agenda.argmin(1) if agenda.shape[1] else np.zeros(len(rows), int)
@@ -78,14 +82,14 @@ class Merges:
                 table[rows[~more]] = work[~more]
                 rows, work, agenda, at, best = rows[more], work[more], agenda[more], at[more], best[more]
                 if skip:
-                    place, keys = place[more], keys[more]
+                    keys = keys[more]
                 if not len(rows):
                     return
             each = np.arange(len(rows))
             merged = best & 0xFFFFFFFF
             if skip:
-                what = mix(merged.astype(np.uint64) << np.uint64(24) | place[each, at].astype(np.uint64))
-                passed = mix(keys ^ what) < np.uint64(int(skip * 2.0**64))
+                passed = skipped(keys, turn, skip)
+                turn += 1
                 agenda[each[passed], at[passed]] = NONE
                 each, at, merged = each[~passed], at[~passed], merged[~passed]
                 if not len(each):
@@ -101,8 +105,6 @@ class Merges:
             left = at[before] - 1
             then[few[before], left] = self._find(now[few[before], left], now[few[before], left + 1])
             work[each], agenda[each] = now, then
-            if skip:
-                place[each] = np.take_along_axis(place[each], later, 1)
 
 
 def _byte_characters() -> list[str]:
