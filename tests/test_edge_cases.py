@@ -151,3 +151,21 @@ def test_session_volume_by_hour_weekday(spark, t):
     assert [r.asDict() for r in rows] == [
         {"hr": 10, "mon": None, "tue": None, "wed": None, "thu": None, "fri": None, "sat": 1.0, "sun": 1.0}
     ]
+
+
+def test_device_splits(spark, t):
+    shares = [tuple(r) for r in R.mobile_share_by_source(spark, t, window=TimeWindow()).collect()]
+    assert shares == [("gsearch", 7, 3, 0.4286), ("bsearch", 1, 0, 0.0)]
+    weeks = R.weekly_sessions_by_device_source(spark, t).select("week_start_date", "total_sessions", "gm_session", "bm_session", "bd_session", "gd_session")
+    assert [tuple(r) for r in weeks.collect()] == [
+        (D(2012, 6, 18), 3, 1, 0, 0, 2), (D(2012, 6, 24), 2, 1, 0, 0, 1), (D(2012, 7, 28), 2, 1, 0, 0, 1), (D(2012, 9, 10), 1, 0, 0, 1, 0)
+    ]
+
+
+def test_all_time_funnels_and_conversion(spark, t):
+    by_device = {r.device_type: r.asDict() for r in R.funnel_by_device(spark, t).collect()}
+    assert {d: (r["sessions"], r["to_billing"], r["to_thankyou"]) for d, r in by_device.items()} == {"desktop": (7, 2, 2), "mobile": (4, 1, 0)}
+    pages = {r.landing_page: (r.sessions, r.orders) for r in R.landing_page_conversion(spark, t).collect()}
+    assert pages == {"/home": (7, 3), "/lander-1": (3, 0), "/lander-2": (1, 0)}
+    bounces = {r.channel_group: (r.sessions, r.bounced_sessions) for r in R.bounce_by_channel_group(spark, t).collect()}
+    assert bounces == {"paid_nonbrand": (8, 3), "paid_brand": (1, 0), "organic_search": (1, 1), None: (1, 1)}

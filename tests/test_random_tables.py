@@ -15,10 +15,10 @@ import random
 import pytest
 from compare import diff, duck, rows_of_duck, rows_of_spark, same_rows
 
-from visitlens.plans import jobs, operator_reports, reports
+from visitlens.plans import customers, jobs, operator_reports, page_test_value, reports
 from visitlens.plans.sql import oracle_queries
 from visitlens.sources import load
-from visitlens.sources.tables import ORDERS_SCHEMA, PAGEVIEWS_SCHEMA, SESSIONS_SCHEMA
+from visitlens.sources.tables import ORDER_ITEMS_SCHEMA, ORDERS_SCHEMA, PAGEVIEWS_SCHEMA, SESSIONS_SCHEMA
 
 ORACLES = oracle_queries()
 SEEDS = (11, 29)
@@ -73,6 +73,15 @@ def generate(seed: int, n_sessions: int = 400):
     return sessions, views, orders
 
 
+def items_of(orders):
+    """The items of each order row, a repeated one too; every seventh order lacks its first item."""
+    items = []
+    for oid, at, _, _, product, n, price, cogs in orders:
+        for k in range(oid % 7 == 0, n):
+            items.append((10 * oid + k, at, oid, product if k == 0 else 4, int(k == 0), price if k == 0 else 29.99, cogs))
+    return items
+
+
 @pytest.fixture(scope="module", params=SEEDS)
 def folder(request, spark, tmp_path_factory):
     out = str(tmp_path_factory.mktemp(f"random-{request.param}"))
@@ -80,6 +89,7 @@ def folder(request, spark, tmp_path_factory):
     spark.createDataFrame(s, SESSIONS_SCHEMA).coalesce(1).write.parquet(f"{out}/website_sessions.parquet")
     spark.createDataFrame(v, PAGEVIEWS_SCHEMA).repartition(3).write.parquet(f"{out}/website_pageviews.parquet")
     spark.createDataFrame(o, ORDERS_SCHEMA).coalesce(1).write.parquet(f"{out}/web_orders.parquet")
+    spark.createDataFrame(items_of(o), ORDER_ITEMS_SCHEMA).coalesce(1).write.parquet(f"{out}/web_order_items.parquet")
     return out
 
 
@@ -89,14 +99,13 @@ def con(folder):
 
 
 def _build(name, spark, folder, scratch):
-    if hasattr(operator_reports, name):
-        return getattr(operator_reports, name)(spark, folder)
-    if hasattr(reports, name):
-        return getattr(reports, name)(spark, folder)
+    for module in (operator_reports, reports, customers, page_test_value):
+        if hasattr(module, name):
+            return getattr(module, name)(spark, folder)
     for module in (jobs, load):
         if hasattr(module, name):
             return getattr(module, name)(spark, folder, target=scratch)
-    return None
+    raise LookupError(name)
 
 
 @pytest.mark.parametrize("name", sorted(n for n in ORACLES if not n.startswith("streaming_")))

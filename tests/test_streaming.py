@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import edge
 import pytest
 from pyspark.sql import functions as F
@@ -47,6 +49,9 @@ def test_weekly_sessions(spark, source, scratch):
     got = S.streaming_weekly_sessions_by_source(spark, source, target=scratch)
     want = R.weekly_sessions_by_source(spark, edge.tables(spark), window=TimeWindow())
     assert _rows(got) == _rows(want)
+    assert _rows(got) == [
+        (dt.date(2012, 6, 18), 3, 3, 0), (dt.date(2012, 6, 24), 2, 2, 0), (dt.date(2012, 7, 28), 2, 2, 0), (dt.date(2012, 9, 10), 1, 0, 1)
+    ]
 
 
 def test_monthly_conversion_orders_before_sessions(spark, source, scratch):

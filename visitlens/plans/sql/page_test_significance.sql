@@ -17,9 +17,9 @@ exposed AS (
 counts AS (
   SELECT test, COUNT(*) FILTER (NOT is_new) AS old_sessions, COUNT(*) FILTER (NOT is_new AND done) AS old_converted,
     COUNT(*) FILTER (is_new) AS new_sessions, COUNT(*) FILTER (is_new AND done) AS new_converted,
-    (old_converted + new_converted) / (old_sessions + new_sessions) AS p
+    (old_converted + new_converted) / NULLIF(old_sessions + new_sessions, 0) AS p
   FROM exposed GROUP BY 1
 )
-SELECT * EXCLUDE (p), (new_converted / new_sessions - old_converted / old_sessions)
-  / NULLIF(SQRT(p * (1 - p) * (1 / new_sessions + 1 / old_sessions)), 0) AS z_score
+SELECT * EXCLUDE (p), (new_converted / NULLIF(new_sessions, 0) - old_converted / NULLIF(old_sessions, 0))
+  / NULLIF(SQRT(p * (1 - p) * (1 / NULLIF(new_sessions, 0) + 1 / NULLIF(old_sessions, 0))), 0) AS z_score
 FROM counts

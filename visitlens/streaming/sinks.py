@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,9 +78,10 @@ class SnapshotSink:
         if self.mode == "add":
             both = prev.unionByName(batch.select(*prev.columns))
             return both.groupBy(*self.keys).agg(*[F.sum(v).cast("long").alias(v) for v in self.values])
-        cond = reduce(lambda a, b: a & b, [prev[k].eqNullSafe(batch[k]) for k in self.keys])
-        kept = prev.join(batch, cond, "left_anti")
-        return kept.unionByName(batch.select(*prev.columns))
+        values = [c for c in prev.columns if c not in self.keys]
+        both = prev.withColumn("_new", F.lit(0)).unionByName(batch.select(*prev.columns).withColumn("_new", F.lit(1)))
+        latest = both.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("_new")).alias("_row"))
+        return latest.select(*[c if c in self.keys else F.col("_row")[c].alias(c) for c in prev.columns])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
