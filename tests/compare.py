@@ -8,9 +8,29 @@ from collections import Counter
 
 import duckdb
 
+from visitlens.plans import customers, jobs, operator_reports, page_test_value, products, reports, traffic_health
+from visitlens.sources import load
+from visitlens.streaming import streams
+
 TABLES = ("website_sessions", "website_pageviews", "web_orders", "web_order_items")
 
 
+REPORTS = (operator_reports, reports, customers, page_test_value, products, traffic_health)
+# Jobs that write tables take a target folder; reports do not.
+WRITERS = (jobs, load, streams)
+
+
+def build(name: str, spark, folder: str, scratch: str):
+    """The result of the report or job called ``name``."""
+    for module in REPORTS:
+        if hasattr(module, name):
+            return getattr(module, name)(spark, folder)
+    for module in WRITERS:
+        if hasattr(module, name):
+            return getattr(module, name)(spark, folder, target=scratch)
+    raise LookupError(name)
+
+
 def duck(folder: str):
     con = duckdb.connect()
     for t in TABLES:

@@ -3,26 +3,11 @@
 from __future__ import annotations
 
 import pytest
-from compare import diff, duck, rows_of_duck, rows_of_spark, same_rows
+from compare import build, diff, duck, rows_of_duck, rows_of_spark, same_rows
 
-from visitlens.plans import customers, jobs, operator_reports, page_test_value, reports
 from visitlens.plans.sql import oracle_queries
-from visitlens.sources import load
-from visitlens.streaming import streams
 
 ORACLES = oracle_queries()
-# Jobs that write tables take a target folder; reports do not.
-WRITERS = (jobs, load, streams)
-
-
-def _build(name, spark, folder, scratch):
-    for module in (operator_reports, reports, customers, page_test_value):
-        if hasattr(module, name):
-            return getattr(module, name)(spark, folder)
-    for module in WRITERS:
-        if hasattr(module, name):
-            return getattr(module, name)(spark, folder, target=scratch)
-    raise LookupError(name)
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +17,7 @@ def con(sf001):
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
 def test_matches_oracle(spark, sf001, con, scratch, name):
-    df = _build(name, spark, sf001, scratch)
+    df = build(name, spark, sf001, scratch)
     cols, want = rows_of_duck(con, ORACLES[name])
     got = rows_of_spark(df)
     assert list(df.columns) == cols

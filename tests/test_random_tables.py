@@ -13,11 +13,10 @@ import datetime as dt
 import random
 
 import pytest
-from compare import diff, duck, rows_of_duck, rows_of_spark, same_rows
+from compare import build, diff, duck, rows_of_duck, rows_of_spark, same_rows
 
-from visitlens.plans import customers, jobs, operator_reports, page_test_value, reports
+from visitlens.plans import operator_reports, reports
 from visitlens.plans.sql import oracle_queries
-from visitlens.sources import load
 from visitlens.sources.tables import ORDER_ITEMS_SCHEMA, ORDERS_SCHEMA, PAGEVIEWS_SCHEMA, SESSIONS_SCHEMA
 
 ORACLES = oracle_queries()
@@ -98,19 +97,9 @@ def con(folder):
     return duck(folder)
 
 
-def _build(name, spark, folder, scratch):
-    for module in (operator_reports, reports, customers, page_test_value):
-        if hasattr(module, name):
-            return getattr(module, name)(spark, folder)
-    for module in (jobs, load):
-        if hasattr(module, name):
-            return getattr(module, name)(spark, folder, target=scratch)
-    raise LookupError(name)
-
-
 @pytest.mark.parametrize("name", sorted(n for n in ORACLES if not n.startswith("streaming_")))
 def test_random_log_matches_oracle(spark, folder, con, scratch, name):
-    df = _build(name, spark, folder, scratch)
+    df = build(name, spark, folder, scratch)
     cols, want = rows_of_duck(con, ORACLES[name])
     got = rows_of_spark(df)
     assert list(df.columns) == cols

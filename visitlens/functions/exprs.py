@@ -71,6 +71,18 @@ class TimeWindow:
 ALL_TIME = TimeWindow()
 
 
+def epoch_minutes(col: "Column | str") -> Column:
+    """Whole minutes from 1970 to a zone-less timestamp, whatever the session's time zone."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.unix_date(F.to_date(c)).cast("long") * 1440 + F.hour(c) * 60 + F.minute(c)
+
+
+def epoch_seconds(col: "Column | str") -> Column:
+    """Seconds from 1970 to a zone-less timestamp, to the microsecond, as a decimal."""
+    c = F.col(col) if isinstance(col, str) else col
+    return epoch_minutes(c) * 60 + F.extract(F.lit("SECOND"), c)
+
+
 def week_start_monday(col: "Column | str") -> Column:
     """The Monday on or before the date of ``col``."""
     c = F.col(col) if isinstance(col, str) else col

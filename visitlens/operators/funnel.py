@@ -14,8 +14,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitlens.functions.exprs import ratio_half_up
-from visitlens.operators.columns import CHECKOUT_STEPS, PID, SID, THANK_YOU, URL
+from visitlens.functions.exprs import epoch_minutes, ratio_half_up
+from visitlens.operators.columns import AT, CHECKOUT_STEPS, PID, SID, THANK_YOU, URL
 
 Steps = Sequence[tuple[str, "str | Iterable[str]"]]
 
@@ -47,6 +47,37 @@ def funnel_flags(
     return pageviews.groupBy(SID).agg(*aggs)
 
 
+def ordered_steps(pageviews: DataFrame, steps: Steps = CHECKOUT_STEPS, *, minutes: int = 30) -> DataFrame:
+    """Per session with views, how many of ``steps`` it passes in order within ``minutes``: ``steps_reached``.
+
+    A session reaches a step with one view of it and of each step before, every one later
+    than the last (ties by view id), and at most ``minutes`` from first to last. Other views
+    may lie between.
+
+    Such views lie in one period of ``minutes`` or in two that follow each other. So views are
+    grouped by session and pair of periods, and a session that never ends is spread over its
+    whole life. Within a group, one pass over the views in order keeps for each step the
+    latest start of a chain that leads there.
+    """
+    pages = [u for _, urls in steps for u in _urls(urls)]
+    number = F.coalesce(*[F.when(F.col(URL).isin(*_urls(urls)), F.lit(i)) for i, (_, urls) in enumerate(steps)])
+    period = F.floor(epoch_minutes(AT) / minutes)
+    views = pageviews.where(F.col(URL).isin(pages)).select(SID, F.explode(F.array(period - 1, period)).alias("_period"), F.struct(F.col(AT), F.col(PID), number.alias("step")).alias("_view"))
+    limit = F.make_dt_interval(mins=F.lit(minutes))
+
+    def passed(starts, view):
+        before = F.get(starts, view["step"] - 1)
+        start = F.when(view["step"] == 0, view[AT]).when(view[AT] <= before + limit, before)
+        return F.transform(starts, lambda old, i: F.when(i == view["step"], F.coalesce(start, old)).otherwise(old))
+
+    none = F.array_repeat(F.lit(None).cast("timestamp_ntz"), len(steps))
+    starts = F.aggregate(F.array_sort(F.collect_set("_view")), none, passed)
+    found = views.groupBy(SID, "_period").agg(starts.alias("_starts"))
+    found = found.select(SID, F.size(F.filter("_starts", lambda s: s.isNotNull())).alias("_reached"))
+    every = pageviews.select(SID, F.lit(0).alias("_reached"))
+    return every.unionByName(found).groupBy(SID).agg(F.max("_reached").alias("steps_reached"))
+
+
 def funnel_counts(
     flags: DataFrame,
     steps: Steps = CHECKOUT_STEPS,

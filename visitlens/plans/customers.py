@@ -62,6 +62,31 @@ def visitor_facts_frame(tables: Tables) -> DataFrame:
     )
 
 
+def time_to_first_order(spark: SparkSession, source) -> DataFrame:
+    """How many days visitors of each channel take to place their first order.
+
+    A visitor's days run from the first session to the first order or, without one, to the end of the data.
+    Those still undecided count as long as they were watched: ``at_risk`` holds visitors
+    with at least that many days, and ``undecided_share`` is the Kaplan-Meier estimate of the share without an order
+    by then. Visitors who ordered before their first session are left out.
+    """
+    t = Tables.of(spark, source)
+    first = F.min(F.struct(AT, SID, channel_group().alias("channel_group"))).alias("first")
+    visitors = t.sessions.where(F.col(USER).isNotNull()).groupBy(USER).agg(first)
+    bought = t.orders.groupBy(USER).agg(F.min(AT).alias("bought_at"))
+    end = t.sessions.select(AT).unionByName(t.orders.select(AT)).agg(F.max(AT)).scalar()
+    seen = F.col("first")[AT]
+    days = F.extract(F.lit("DAY"), F.coalesce("bought_at", end) - seen).cast("int")
+    watched = visitors.join(bought, USER, "left").where(F.col("bought_at").isNull() | (F.col("bought_at") >= seen))
+    # From here on there is a row per channel and day, whatever the number of visitors.
+    ends = watched.groupBy(F.col("first")["channel_group"].alias("channel_group"), days.alias("days"))
+    ends = ends.agg(F.count("*").alias("ended"), F.count("bought_at").alias("first_orders"))
+    group = Window.partitionBy("channel_group")
+    ends = ends.withColumn("at_risk", F.sum("ended").over(group.orderBy(F.desc("days"))))
+    left = F.product(1 - F.col("first_orders") / F.col("at_risk")).over(group.orderBy("days"))
+    return ends.withColumn("undecided_share", left).where("first_orders > 0").select("channel_group", "days", "at_risk", "first_orders", "undecided_share")
+
+
 def channel_attribution(spark: SparkSession, source) -> DataFrame:
     """Orders and revenue by the channel of the buyer's first visit and of the last one before ordering.
 

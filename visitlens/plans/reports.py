@@ -38,7 +38,7 @@ from visitlens.functions.exprs import (
 )
 from visitlens.operators import landing
 from visitlens.operators.columns import AT, CHECKOUT_STEPS, PID, SID, URL
-from visitlens.operators.funnel import funnel_counts, funnel_flags, funnel_rates, variant_completion
+from visitlens.operators.funnel import funnel_counts, funnel_flags, funnel_rates, ordered_steps, variant_completion
 from visitlens.operators.landing import (
     SUMMARY_PAGES,
     bounce_rate,
@@ -332,6 +332,22 @@ def checkout_funnel_rates(
     return counts.select(*funnel_rates(counts, CHECKOUT_STEPS, places=2, scale=100))
 
 
+def ordered_checkout_funnel(spark: SparkSession, source, *, minutes: int = 30) -> DataFrame:
+    """How many sessions pass the checkout steps one after the other within ``minutes``, over all views.
+
+    Unlike the other funnels, a step counts only after all steps before it. Either billing page
+    is the billing step. Each rate is over the sessions of the step before.
+    """
+    steps = CHECKOUT_STEPS_ANY_BILLING
+    reached = ordered_steps(_tables(spark, source).pageviews, steps, minutes=minutes)
+    counts = reached.agg(*[F.count_if(F.col("steps_reached") >= i).alias(f"n{i}") for i in range(len(steps) + 1)])
+    rows = F.array(*[
+        F.struct(F.lit(i).alias("step_number"), F.lit(stem).alias("step"), F.col(f"n{i}").alias("sessions"), ratio_half_up(f"n{i}", f"n{i - 1}", 2, 100).alias("rate_percent"))
+        for i, (stem, _) in enumerate(steps, 1)
+    ])
+    return counts.select(F.inline(rows))
+
+
 def billing_page_test(
     spark: SparkSession,
     source,
