@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -117,3 +119,46 @@ def channel_attribution(spark: SparkSession, source) -> DataFrame:
     return credit.groupBy("channel_group").agg(
         *[total(v, t, k).alias(f"{t}_touch_{n}") for t in ("first", "last") for v, n, k in (("orders", "orders", "long"), ("revenue", "revenue_usd", "double"))]
     )
+
+
+def removal_attribution(spark: SparkSession, source) -> DataFrame:
+    """Orders credited to each channel by how many would be lost without it.
+
+    A visitor's sessions up to an order, or up to the last one, are a journey from ``start`` to
+    ``order`` or ``lost``. The shares of moves between channels make a Markov chain, and a channel's
+    ``removal_effect`` is the share of orders lost if every move to it led to ``lost``. All orders are credited in
+    proportion to these effects.
+    """
+    t = Tables.of(spark, source)
+    node = F.concat(F.lit(":"), F.coalesce(channel_group(), F.lit("")))
+    visits = t.sessions.where(F.col(USER).isNotNull()).select(USER, AT, F.lit(0).alias("kind"), F.col(SID).alias("id"), node.alias("node"))
+    orders = t.orders.select(USER, AT, F.lit(1).alias("kind"), F.col(OID).alias("id"), F.lit("order").alias("node")).distinct()
+    path = Window.partitionBy(USER).orderBy(AT, "kind", "id")
+    steps = visits.unionByName(orders).select("kind", "node", F.lag("node").over(path).alias("before"), F.lead("kind").over(path).alias("next"))
+    source_node = F.when(F.coalesce(F.col("before"), F.lit("order")) == "order", "start").otherwise(F.col("before"))
+    ended = F.when((F.col("kind") == 0) & F.col("next").isNull(), F.struct(F.col("node").alias("a"), F.lit("lost").alias("b")))
+    moves = steps.select(F.explode(F.array(F.struct(source_node.alias("a"), F.col("node").alias("b")), ended)).alias("move")).select("move.*")
+    # Two orders in a row have no session between them; their move from start to order is no journey.
+    moves = moves.where("a is not null and not (a = 'start' and b = 'order')").groupBy("a", "b").agg(F.count("*").alias("n"))
+    every = orders.agg(F.lit("all").alias("a"), F.lit("orders").alias("b"), F.count("*").alias("n"))
+    # One row per pair of channels is left for the task that solves the chain.
+    return moves.unionByName(every).groupBy().applyInPandas(_removal_effects, "channel_group string, removal_effect double, credited_orders double")
+
+
+def _removal_effects(moves: pd.DataFrame) -> pd.DataFrame:
+    """The chance of an order from start, with all channels and without each, by solving the chain's equations."""
+    count = {(a, b): n for a, b, n in moves.itertuples(index=False)}
+    nodes = ["start", *sorted({a for a, _ in count if a.startswith(":")})]
+    chance = np.array([[count.get((a, b), 0) for b in [*nodes, "order", "lost"]] for a in nodes], float)
+    chance /= np.maximum(chance.sum(1, keepdims=True), 1)
+    inner, ordered = chance[:, : len(nodes)], chance[:, len(nodes)]
+
+    def from_start(removed: int | None = None) -> float:
+        kept = np.arange(len(nodes)) != removed
+        return float(np.linalg.solve(np.eye(len(nodes)) - inner * kept, ordered)[0])
+
+    whole = from_start()
+    effects = np.array([1 - from_start(i) / whole if whole else np.nan for i in range(1, len(nodes))])
+    credit = count["all", "orders"] * effects / effects.sum() if len(effects) else effects
+    names = [n[1:] or None for n in nodes[1:]]
+    return pd.DataFrame({"channel_group": pd.Series(names, dtype=object), "removal_effect": effects, "credited_orders": credit}).replace({np.nan: None})

@@ -51,7 +51,7 @@ SUITE = (
 )
 
 
-def _target(spark: SparkSession, job: str, source, target: str | None) -> str:
+def target_folder(spark: SparkSession, job: str, source, target: str | None) -> str:
     """Where ``job`` writes: for a table folder, under the version of its present files."""
     if not isinstance(source, str):
         if target:
@@ -70,14 +70,14 @@ def session_facts(spark: SparkSession, source, *, target: str | None = None) ->
     orders of unknown sessions are ignored.  This is the shared base for
     traffic reports that only need session-level facts.
     """
-    folder = _target(spark, "session_facts", source, target)
+    folder = target_folder(spark, "session_facts", source, target)
     path = storage.write_once(reports.session_facts_frame(Tables.of(spark, source)), folder)
     return spark.read.parquet(path)
 
 
 def visitor_facts(spark: SparkSession, source, *, target: str | None = None) -> DataFrame:
     """Write and return one row per visitor, the shared base for customer reports."""
-    folder = _target(spark, "visitor_facts", source, target)
+    folder = target_folder(spark, "visitor_facts", source, target)
     return spark.read.parquet(storage.write_once(visitor_facts_frame(Tables.of(spark, source)), folder))
 
 
@@ -95,7 +95,7 @@ def report_suite(
     than per-session facts read it instead of scanning every view again.
     Row counts are read from the written tables.
     """
-    root = _target(spark, "report_suite", source, target)
+    root = target_folder(spark, "report_suite", source, target)
     tables = Tables.of(spark, source)
     summary = storage.write_once(session_view_summary(tables.pageviews), f"{root}/_session_views")
     tables = dataclasses.replace(tables, session_views=spark.read.parquet(summary))
@@ -115,5 +115,5 @@ def report_suite(
 
 def suite_table(spark: SparkSession, source, name: str, *, target: str | None = None) -> DataFrame:
     """Read one report table written by :func:`report_suite`."""
-    root = _target(spark, "report_suite", source, target)
+    root = target_folder(spark, "report_suite", source, target)
     return storage.read_committed(spark, f"{root}/{name}")

@@ -16,7 +16,7 @@ BILLING_TEST = TimeWindow.closed("2012-09-10", "2012-11-10")
 PAST_MONTH = TimeWindow("2012-11-01", "2012-12-01", hi_open=True)
 
 
-def _orders_per_session(orders: DataFrame) -> DataFrame:
+def orders_per_session(orders: DataFrame) -> DataFrame:
     """Distinct orders and their revenue (exact decimals) of each session that has any."""
     once = orders.where(F.col(SID).isNotNull()).select("order_id", SID, F.col("price_usd").cast("decimal(38,2)").alias("price")).distinct()
     return once.groupBy(SID).agg(F.count("*").alias("orders"), F.sum("price").alias("revenue"))
@@ -34,7 +34,7 @@ def lander_test_revenue_gain(
     """
     t = Tables.of(spark, source)
     tagged = t.sessions.where((F.col("utm_source") == "gsearch") & (F.col("utm_campaign") == "nonbrand")).select(SID, AT)
-    orders = _orders_per_session(t.orders)
+    orders = orders_per_session(t.orders)
     tested = landing_summary(t.pageviews, window, bounce=False).select(SID, "landing_page").where(F.col("landing_page").isin(old, new))
     tested = tested.join(tagged.select(SID), SID).join(orders, SID, "left")
 
@@ -71,7 +71,7 @@ def billing_test_monthly_impact(
     t = Tables.of(spark, source)
     views = t.pageviews.where(F.col(URL).isin(old, new))
     exposed = views.where(window.contains(F.col(AT))).groupBy(SID).agg(F.max(F.col(URL) == old).alias("old"), F.max(F.col(URL) == new).alias("new"))
-    exposed = exposed.join(_orders_per_session(t.orders), SID, "left").withColumn("revenue", F.coalesce("revenue", F.lit(0).cast("decimal(38,2)")))
+    exposed = exposed.join(orders_per_session(t.orders), SID, "left").withColumn("revenue", F.coalesce("revenue", F.lit(0).cast("decimal(38,2)")))
 
     def value(page: str):
         return F.try_divide(F.sum(F.when(F.col(page), F.col("revenue"))).cast("double"), F.count_if(F.col(page)).cast("double"))
@@ -81,6 +81,20 @@ def billing_test_monthly_impact(
     return _side_by_side(lift, seen).select("lift_usd", "month_sessions", (F.col("lift_usd") * F.col("month_sessions")).alias("monthly_impact_usd"))
 
 
+def tested_sessions(t: Tables, lander: TimeWindow = LANDER_TEST, billing: TimeWindow = BILLING_TEST) -> tuple[DataFrame, DataFrame]:
+    """The sessions of the lander test and of the billing test, and whether each had the ``new`` page.
+
+    Lander test: gsearch nonbrand sessions by the page they landed on within ``lander``. Billing
+    test: sessions that saw just one of the pages within ``billing``.
+    """
+    tagged = t.sessions.where((F.col("utm_source") == "gsearch") & (F.col("utm_campaign") == "nonbrand")).select(SID)
+    landed = landing_summary(t.pageviews, lander, bounce=False).where(F.col("landing_page").isin("/home", "/lander-1"))
+    landed = landed.select(SID, (F.col("landing_page") == "/lander-1").alias("new")).join(tagged, SID)
+    seen = t.pageviews.where(billing.contains(F.col(AT)) & F.col(URL).isin("/billing", "/billing-2")).groupBy(SID)
+    seen = seen.agg(F.min(URL).alias("page"), F.max(URL).alias("other")).where("page = other").select(SID, (F.col("page") == "/billing-2").alias("new"))
+    return landed, seen
+
+
 def page_test_significance(
     spark: SparkSession, source, *, lander: TimeWindow = LANDER_TEST, billing: TimeWindow = BILLING_TEST
 ) -> DataFrame:
@@ -92,11 +106,7 @@ def page_test_significance(
     favours the new page; it is null where it would divide by zero.
     """
     t = Tables.of(spark, source)
-    tagged = t.sessions.where((F.col("utm_source") == "gsearch") & (F.col("utm_campaign") == "nonbrand")).select(SID)
-    landed = landing_summary(t.pageviews, lander, bounce=False).where(F.col("landing_page").isin("/home", "/lander-1"))
-    landed = landed.select(SID, (F.col("landing_page") == "/lander-1").alias("new")).join(tagged, SID)
-    seen = t.pageviews.where(billing.contains(F.col(AT)) & F.col(URL).isin("/billing", "/billing-2")).groupBy(SID)
-    seen = seen.agg(F.min(URL).alias("page"), F.max(URL).alias("other")).where("page = other").select(SID, (F.col("page") == "/billing-2").alias("new"))
+    landed, seen = tested_sessions(t, lander, billing)
     thanked = t.pageviews.where(F.col(URL) == THANK_YOU)
     return _compared("lander", landed, t.orders).unionByName(_compared("billing", seen, thanked))
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from visitlens.operators.columns import AT
-from visitlens.sources.tables import ORDER_ITEMS, read_table
+from visitlens.functions.exprs import ratio_half_up
+from visitlens.operators.columns import AT, OID
+from visitlens.sources.tables import ORDER_ITEMS, ORDERS, read_table
 
 HISTORY = ["product_id", "is_primary_item"]
 
@@ -39,3 +40,41 @@ def price_changes(spark: SparkSession, source: str) -> DataFrame:
         F.col("last").alias("last_sold_at"),
         "items",
     )
+
+
+def order_item_mismatches(spark: SparkSession, source: str) -> DataFrame:
+    """Orders that their items don't bear out: one is missing, or number, price or cost differ.
+
+    Items of an order add up to its price and cost, to the cent. Orders that agree have no row.
+    """
+    money = [F.col(c).cast("decimal(38,2)").alias(c) for c in ("price_usd", "cogs_usd")]
+    orders = read_table(spark, source, ORDERS).select(OID, "items_purchased", *money).distinct()
+    items = read_table(spark, source, ORDER_ITEMS).select(OID, "order_item_id", *money).distinct()
+    sums = items.groupBy(OID).agg(F.count("*").alias("item_count"), F.sum("price_usd").alias("items_price"), F.sum("cogs_usd").alias("items_cogs"))
+    both = orders.join(sums, OID, "full_outer")
+    agree = F.col("items_purchased").eqNullSafe(F.col("item_count")) & F.col("price_usd").eqNullSafe(F.col("items_price")) & F.col("cogs_usd").eqNullSafe(F.col("items_cogs"))
+    return both.where(~agree).select(
+        OID,
+        "items_purchased",
+        F.coalesce("item_count", F.lit(0)).alias("item_count"),
+        F.col("price_usd").cast("double").alias("order_price_usd"),
+        F.coalesce(F.col("items_price").cast("double"), F.lit(0.0)).alias("items_price_usd"),
+        F.col("cogs_usd").cast("double").alias("order_cogs_usd"),
+        F.coalesce(F.col("items_cogs").cast("double"), F.lit(0.0)).alias("items_cogs_usd"),
+    )
+
+
+def product_pairs(spark: SparkSession, source: str) -> DataFrame:
+    """Which product is added to which: orders that start with one product and hold the other as an added item.
+
+    ``share_percent`` is over all orders whose first item is ``first_product_id``. An order without a
+    first item counts nowhere; one that holds a product twice as an addition counts once.
+    """
+    products = [F.max(F.when(F.col("is_primary_item") == 1, F.col("product_id"))).alias("first_product_id")]
+    products.append(F.collect_set(F.when(F.col("is_primary_item") == 0, F.col("product_id"))).alias("added"))
+    orders = read_table(spark, source, ORDER_ITEMS).groupBy(OID).agg(*products).where("first_product_id is not null")
+    # Null stands for the order itself, so that one pass counts orders and pairs.
+    counts = orders.select("first_product_id", F.explode(F.array_append("added", F.lit(None))).alias("added_product_id"))
+    counts = counts.groupBy("first_product_id", "added_product_id").agg(F.count("*").alias("orders"))
+    total = F.max(F.when(F.col("added_product_id").isNull(), F.col("orders"))).over(Window.partitionBy("first_product_id"))
+    return counts.withColumn("share_percent", ratio_half_up(F.col("orders"), total, 2, 100)).where("added_product_id is not null")
