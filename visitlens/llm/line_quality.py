@@ -23,6 +23,9 @@ SAMPLE = 6000
 #: Lines of all these documents together; with longer documents, fewer are taken, each of them whole.
 LINES = 1_200_000
 
+#: Text bytes whose lines are looked at together.
+SLICE = 2 << 20
+
 _CLASS = np.full(256, 7, np.uint8)  # other signs
 for _k, _codes in enumerate((range(97, 123), range(65, 91), range(48, 58), range(128, 256), b" \t\r\n", b".,", b"!")):
     _CLASS[list(_codes)] = _k
@@ -50,8 +53,8 @@ def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     kinds = _CLASS[data]
     own = np.empty((len(starts), OWN))
     for k in range(CLASSES):
-        sums = np.zeros(len(data) + 1, np.int64)
-        np.cumsum(kinds == k, out=sums[1:])
+        sums = np.zeros(len(data) + 1, np.int32)
+        np.cumsum(kinds == k, dtype=np.int32, out=sums[1:])
         own[:, k] = (sums[ends] - sums[starts]) / some
     lines = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(np.append(starts, len(data)).astype(np.int64)), pa.py_buffer(data)])
     words, bounds = word_hashes(lines)
@@ -156,7 +159,7 @@ class LineField:
 
 
 def _fitting(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in parts(batches):
+    for part in parts(batches, SLICE):
         features, sizes, first = line_features(part.column("text"))
         rows = [slice(lo, hi) for lo, hi in zip(first, first[1:], strict=False)]
         table = [[features[r].astype(np.float32).tobytes() for r in rows], [sizes[r].tobytes() for r in rows]]
@@ -189,7 +192,7 @@ def quality(text: Column, field: LineField) -> Column:
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         batch = pa.RecordBatch.from_arrays([texts], ["text"])
-        return pa.array(np.concatenate([np.zeros(0), *(field.scores(p.column("text")) for p in parts([batch]))]))
+        return pa.array(np.concatenate([np.zeros(0), *(field.scores(p.column("text")) for p in parts([batch], SLICE))]))
 
     return score(text.cast("binary"))
 

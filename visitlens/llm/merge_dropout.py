@@ -17,14 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlens.llm.subwords import REMEMBERED, Pieces, pieces, pretokens, skipped, vocabulary_file
+from visitlens.llm.subwords import SLICE, Pieces, Recent, pieces, pretokens, skipped, vocabulary_file
 from visitlens.llm.texts import flat, mix, parts
 
 MODEL = "piece_bpe_32k.model"
 SKIP = 0.1
 
 #: Words with their usual piece ids and their number of symbols.
-_known: dict[bytes, tuple[bytes, int]] = {}
+_usual = Recent()
 
 
 def _encode(table: Pieces, words: list[bytes], keys: np.ndarray | None = None, skip: float = 0.0) -> list[tuple[bytes, int]]:
@@ -57,11 +57,9 @@ def _varied(table: Pieces, tokens: list[bytes], keys: np.ndarray, skip: float) -
     equal words that pass over the same turns are merged once.
     """
     names = list(set(tokens))
-    if len(_known) > REMEMBERED:
-        _known.clear()
-    if new := [w for w in names if w not in _known]:
-        _known.update(zip(new, _encode(table, new), strict=True))
-    usual = [_known[w] for w in names]
+    if new := list(_usual.unknown(set(names))):
+        _usual.known.update(zip(new, _encode(table, new), strict=True))
+    usual = [_usual.known[w] for w in names]
     word = np.fromiter(map(dict(zip(names, range(len(names)), strict=True)).__getitem__, tokens), np.int64, len(tokens))
     out = [usual[i][0] for i in word.tolist()]
     symbols = np.array([n for _, n in usual], np.int64)
@@ -94,7 +92,7 @@ def encode(documents: DataFrame, *, seed: int = 1, skip: float = SKIP, folder: s
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pieces(model.value)
-        for part in parts(batches):
+        for part in parts(batches, SLICE):
             ids = part.column("doc_id").fill_null(0).to_numpy().astype(np.uint64)
             words = [pretokens(t) for t in part.column("text").to_pylist()]
             ends = np.cumsum([0, *map(len, words)])

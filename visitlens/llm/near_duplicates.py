@@ -43,6 +43,8 @@ SCALE, RATE, TOP = 1.001, 20.0, 65534
 #: Estimates err by about 0.03; pairs this far below the threshold are not confirmed.
 MARGIN = 0.15
 
+#: Text bytes whose shingles are hashed at once.
+SLICE = 2 << 20
 #: Hash values of one byte for the close comparison, whose estimates err by about 0.01.
 FINE, FINE_MARGIN = 2000, 0.05
 #: Classes of a bucket that one task compares with each other, or with as many others.
@@ -83,7 +85,7 @@ def registers(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in parts(batches):
+    for part in parts(batches, SLICE):
         sets = shingle_sets(part.column("text"))
         full = [s for s in sets if len(s)]
         rows = iter(registers(full) if full else [])
@@ -154,7 +156,7 @@ def _estimates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in parts(batches):
+    for part in parts(batches, SLICE):
         sets = [s.view(np.int64) for s in shingle_sets(part.column("text"))]
         offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
         values = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(sets)))
@@ -162,7 +164,7 @@ def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _close_sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in parts(batches, 2 << 20):
+    for part in parts(batches, SLICE):
         sets = shingle_sets(part.column("text"))
         full = [i for i, s in enumerate(sets) if len(s)]
         part, sets = part.take(pa.array(full, pa.int64())), [sets[i] for i in full]

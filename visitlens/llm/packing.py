@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from visitlens.llm.shared import saved
-from visitlens.llm.subwords import vocabulary_file, word_encoder
+from visitlens.llm.subwords import SLICE, vocabulary_file, word_encoder
 from visitlens.llm.texts import parts
 
 MODEL = "word_bpe_49k.json"
@@ -95,7 +95,7 @@ def pack(documents: DataFrame, *, mixture: dict[str | None, float] | None = None
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = word_encoder(model.value), np.array([END], "<u2").tobytes()
-        for part in parts(batches):
+        for part in parts(batches, SLICE):
             ids = [i + end for i in encoder.texts(part.column("text").to_pylist())]
             sizes = pa.array([len(i) // 2 for i in ids], pa.int64())
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("source"), sizes, pa.array(ids, pa.binary())], ["doc_id", "source", "n", "ids"])

@@ -20,8 +20,10 @@ from visitlens.llm.texts import mix
 
 NONE = np.int64(1 << 62)
 GROUP = 4096
-#: Words whose encoding a Python worker remembers before it starts afresh.
-REMEMBERED = 1 << 20
+#: Bytes that a Python worker may take for the encodings it remembers, and those of an entry besides its word.
+REMEMBERED, ENTRY = 64 << 20, 300
+#: Text bytes that are encoded at once.
+SLICE = 2 << 20
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> bytes:
@@ -35,6 +37,25 @@ def skipped(keys: np.ndarray, turn: int, skip: float) -> np.ndarray:
     return mix(keys ^ mix(np.array([turn + 1], np.uint64))) < np.uint64(int(skip * 2.0**64))
 
 
+class Recent:
+    """Encodings of the words met last. When half of REMEMBERED is full, those not met since the half before go."""
+
+    def __init__(self) -> None:
+        self.known: dict = {}
+        self.older: dict = {}
+        self.size = 0
+
+    def unknown(self, words: set) -> set:
+        """The words to encode and put into ``known``, which holds all others."""
+        if self.size > REMEMBERED // 2:
+            self.older, self.known, self.size = self.known, {}, 0
+        new = words.difference(self.known)
+        self.size += ENTRY * len(new) + sum(map(len, new))
+        back = new.intersection(self.older)
+        self.known.update(zip(back, map(self.older.pop, back), strict=True))
+        return new.difference(back)
+
+
 class Merges:
     """Pairs of symbols that may merge: left, right, their merged symbol and its priority (lowest first)."""
 
@@ -138,26 +159,27 @@ class WordEncoder:
         self.inner = np.array([vocabulary[c] for c in characters])
         self.last = np.array([vocabulary[c + "</w>"] for c in characters])
         self.library = Tokenizer.from_str(model.decode())
-        self.known: dict[bytes, bytes] = {}
+        self.recent, self.tokens = Recent(), Recent()
 
     def learn(self, words: Iterable[bytes]) -> None:
         """Encode those of ``words`` that aren't known yet."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = set(words).difference(self.known)
-        rare = [w for w in new if self.RARE.search(w)]
+        new = self.recent.unknown(set(words))
+        known = self.recent.known
+        rare = [w for w in new if self.RARE.search(w)] if self.RARE.search(b" ".join(new)) else []
         for w in rare:
-            self.known[w] = np.array(self.library.encode(w.decode(), add_special_tokens=False).ids, "<u2").tobytes()
+            known[w] = np.array(self.library.encode(w.decode(), add_special_tokens=False).ids, "<u2").tobytes()
         new = list(new.difference(rare))
         if not new:
             return
         text = unicodedata.normalize("NFC", b"\n".join(new).decode()).replace("Σ", "σ").lower()
         tokens = self.SPLIT.findall(text + "\n")
-        ids = self._encode(set(tokens) - {"\n"})
+        unmet = self.tokens.unknown(set(tokens) - {"\n"})
+        ids = self.tokens.known
+        ids.update(self._encode(unmet))
         word, at = [], 0
         for t in tokens:
             if t == "\n":
-                self.known[new[at]] = b"".join(word)
+                known[new[at]] = word[0] if len(word) == 1 else b"".join(word)
                 word, at = [], at + 1
             else:
                 word.append(ids[t])
@@ -180,7 +202,7 @@ class WordEncoder:
         """The ids of whole texts; none for null."""
         words = [(t or b"").split() for t in texts]
         self.learn(set().union(*words))
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+        return [b"".join(map(self.recent.known.__getitem__, w)) for w in words]
 
 
 class Pieces:
