@@ -92,15 +92,16 @@ class Merges:
         return order, np.concatenate(found), np.concatenate(sizes)
 
     def _merge(self, table: np.ndarray, keys: np.ndarray | None, skip: float) -> None:
-        width = table.shape[1]
-        columns, rows, work, turn = np.arange(width), np.arange(len(table)), table.copy(), 0
+        # A row's last column is never a symbol, so that every symbol has a next one to look at.
+        rows, work, turn = np.arange(len(table)), table.copy(), 0
+        table[:] = -1
         agenda = self._find(work[:, :-1], work[:, 1:])
         while len(rows):
             at = agenda.argmin(1) if agenda.shape[1] else np.zeros(len(rows), int)
             best = agenda[np.arange(len(rows)), at] if agenda.shape[1] else np.full(len(rows), NONE)
             more = best < NONE
             if not more.all():
-                table[rows[~more]] = work[~more]
+                table[rows[~more], : work.shape[1]] = work[~more]
                 rows, work, agenda, at, best = rows[more], work[more], agenda[more], at[more], best[more]
                 if skip:
                     keys = keys[more]
@@ -116,16 +117,25 @@ class Merges:
                 if not len(each):
                     continue
             few = np.arange(len(each))
-            later = np.minimum(columns + (columns > at[:, None]), width - 1)
-            now = work[each]
+            now, then = (work[each], agenda[each]) if skip else (work, agenda)
             now[few, at] = merged
-            now = np.take_along_axis(now, later, 1)
-            then = np.take_along_axis(agenda[each], np.minimum(later[:, :-1], width - 2), 1)
-            then[few, at] = self._find(now[few, at], now[few, at + 1])
+            now, then = _without(now, at + 1), _without(then, at)
+            then[few, at] = self._find(merged, now[few, at + 1])
             before = at > 0
             left = at[before] - 1
-            then[few[before], left] = self._find(now[few[before], left], now[few[before], left + 1])
-            work[each], agenda[each] = now, then
+            then[few[before], left] = self._find(now[few[before], left], merged[before])
+            if skip:
+                work[each, :-1], agenda[each, :-1] = now, then
+                work[each, -1], agenda[each, -1] = -1, NONE
+            else:
+                work, agenda = now, then
+
+
+def _without(table: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The table less one column of each row."""
+    kept = np.ones(table.shape, bool)
+    kept[np.arange(len(table)), at] = False
+    return table[kept].reshape(len(table), table.shape[1] - 1)
 
 
 def _byte_characters() -> list[str]:
@@ -171,15 +181,19 @@ class WordEncoder:
         new = list(new.difference(rare))
         if not new:
             return
-        text = unicodedata.normalize("NFC", b"\n".join(new).decode()).replace("Σ", "σ").lower()
-        tokens = self.SPLIT.findall(text + "\n")
-        unmet = self.tokens.unknown(set(tokens) - {"\n"})
+        lines = unicodedata.normalize("NFC", b"\n".join(new).decode()).replace("Σ", "σ").lower().split("\n")
+        # Words of letters alone are tokens as they are.
+        plain = {w for w in lines if w.isalpha()}
+        mixed = [i for i, w in enumerate(lines) if w not in plain]
+        tokens = self.SPLIT.findall("".join([lines[i] + "\n" for i in mixed]))
+        unmet = self.tokens.unknown(plain.union(tokens) - {"\n"})
         ids = self.tokens.known
         ids.update(self._encode(unmet))
+        known.update((w, ids[line]) for w, line in zip(new, lines, strict=True) if line in plain)
         word, at = [], 0
         for t in tokens:
             if t == "\n":
-                known[new[at]] = word[0] if len(word) == 1 else b"".join(word)
+                known[new[mixed[at]]] = word[0] if len(word) == 1 else b"".join(word)
                 word, at = [], at + 1
             else:
                 word.append(ids[t])
