@@ -29,8 +29,8 @@ FIELDS = {
     b"2": ("url", "address", "date", "type", "status", "checksum", "location", "offset", "filename", "length"),
 }
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-#: Records of one WARC file: a few megabytes of usual pages, which reading holds in memory.
-FILE_RECORDS = 2000
+#: Bytes at which a WARC file ends, after the record that reaches them. Reading holds a file in memory.
+FILE_BYTES = 16 << 20
 
 RECORD = "key long, record_id string, uri string, address string, time string, mime string, head binary, payload binary, payload_bytes long, payload_digest string"
 READ = "key long, record_id string, record_type string, uri string, time string, refers_to_id string, refers_to long, payload binary, payload_bytes long, payload_digest string"
@@ -90,9 +90,13 @@ def _parsed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _written(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """WARC records less their last line end, which the writer of lines adds."""
+    """The content of whole WARC files less the last line end, which the writer of lines adds."""
+    records, size = [], 0
+
+    def file() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([b"\r\n".join(records)], pa.binary())], ["value"])
+
     for batch in batches:
-        records = []
         for r in batch.to_pylist():
             revisit = r["response_id"] is not None
             block = r["head"] if revisit else r["head"] + r["payload"]
@@ -114,7 +118,12 @@ def _written(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if revisit:
                 lines += [f"WARC-Profile: {PROFILE}", f"WARC-Refers-To: <{r['response_id']}>", f"X-Refers-To-Key: {r['response_key']}"]
             records.append("\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n")
-        yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], ["value"])
+            size += len(records[-1])
+            if size >= FILE_BYTES:
+                yield file()
+                records, size = [], 0
+    if records:
+        yield file()
 
 
 def convert(archives: DataFrame, folder: str | None = None) -> str:
@@ -132,8 +141,8 @@ def convert(archives: DataFrame, folder: str | None = None) -> str:
     copies = saved(copies.select("payload_digest", "payload_bytes", F.col("last.key").alias("response_key"), F.col("last.record_id").alias("of")), "copies")
     records = records.join(small(copies, 120), ["payload_digest", "payload_bytes"], "left")
     records = records.withColumn("response_id", F.when(F.col("key") < F.col("response_key"), F.col("of"))).drop("of")
-    lines = records.mapInArrow(_written, "value binary").select(F.col("value").cast("string").alias("value"))
-    lines.write.option("lineSep", "\r\n").option("maxRecordsPerFile", FILE_RECORDS).text(folder)
+    files = records.mapInArrow(_written, "value binary").select(F.col("value").cast("string").alias("value"))
+    files.write.option("lineSep", "\r\n").option("maxRecordsPerFile", 1).text(folder)
     return folder
 
 

@@ -8,7 +8,8 @@ A window travels in the bucket of its smallest hash of GRAM words. Neighbouring
 mostly share that run of words, so they travel together and cost little more than their
 hashes, and equal windows always meet. A batch settles repeats of its own before the
 shuffle and sends each distinct window once, so even a passage in a third of all
-documents reaches its bucket only once per batch.
+documents reaches its bucket only once per batch. Buckets that many different windows
+would fill, around a common phrase, are found by counting and split by the windows' own hashes.
 """
 
 from __future__ import annotations
@@ -29,6 +30,10 @@ WINDOW = 20
 GRAM = 6
 #: Text bytes per bucket: about three million windows, which one task sorts in memory.
 BUCKET_BYTES = 16 << 20
+#: Windows of a bucket beyond which it is split.
+FULL = 6_000_000
+#: Windows that a task must have for a bucket to report it. Smaller numbers don't fill a bucket even together.
+FEW = 8
 
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
@@ -56,21 +61,55 @@ def _runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return begins, np.diff(np.append(begins, len(new)))
 
 
-def _windows(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+def _placed(part: pa.RecordBatch, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each window's hash, row, first word and bucket."""
+    words, bounds = word_hashes(part.column("text"))
+    hashes, first = run_hashes(words, bounds, WINDOW)
+    counts = np.diff(first)
+    doc = np.repeat(np.arange(part.num_rows, dtype=np.int32), counts)
+    start = (np.arange(len(hashes)) - np.repeat(first[:-1], counts)).astype(np.int32)
+    if not len(hashes):
+        return hashes, doc, start, start
+    grams = run_hashes(words, np.array([0, len(words)]), GRAM)[0]
+    anchor = _lowest(grams, WINDOW - GRAM + 1)[start + bounds[:-1][doc]]
+    return hashes, doc, start, ((anchor % np.uint64((1 << 31) - 1)) % np.uint64(buckets)).astype(np.int32)
+
+
+def _loads(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """The number of a task's windows in each bucket that has more than a few of them."""
+    counts = np.zeros(buckets, np.int64)
+    for part in parts(batches):
+        counts += np.bincount(_placed(part, buckets)[3], minlength=buckets)
+    many = np.flatnonzero(counts >= FEW)
+    yield pa.RecordBatch.from_arrays([pa.array(many), pa.array(counts[many])], ["bucket", "n"])
+
+
+class Splits:
+    """The buckets that are split, and into how many further ones, numbered after all others."""
+
+    def __init__(self, buckets: int, full: list[int], sizes: list[int]):
+        order = np.argsort(full)
+        self.full = np.array(full, np.int64)[order]
+        self.parts = -(-np.array(sizes, np.int64)[order] // FULL)
+        self.begin = buckets + np.cumsum(self.parts) - self.parts
+
+    def apply(self, bucket: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.full, bucket)
+        found = np.flatnonzero(np.append(self.full, -1)[at] == bucket)
+        at, bucket = at[found], bucket.copy()
+        bucket[found] = self.begin[at] + (hashes[found] % self.parts[at].astype(np.uint64)).astype(np.int64)
+        return bucket
+
+
+def _windows(batches: Iterable[pa.RecordBatch], buckets: int, splits) -> Iterator[pa.RecordBatch]:
     for part in parts(batches):
         order = np.argsort(part.column("doc_key").to_numpy(), kind="stable")
         part = part.take(pa.array(order))
         keys = np.stack([part.column("doc_key").to_numpy(), part.column("text_key").to_numpy()], 1)
-        words, bounds = word_hashes(part.column("text"))
-        hashes, first = run_hashes(words, bounds, WINDOW)
+        hashes, doc, start, bucket = _placed(part, buckets)
         if not len(hashes):
             continue
-        counts = np.diff(first)
-        doc = np.repeat(np.arange(len(keys), dtype=np.int32), counts)
-        start = (np.arange(len(hashes)) - np.repeat(first[:-1], counts)).astype(np.int32)
-        grams = run_hashes(words, np.array([0, len(words)]), GRAM)[0]
-        anchor = _lowest(grams, WINDOW - GRAM + 1)[start + bounds[:-1][doc]]
-        bucket = ((anchor % np.uint64((1 << 31) - 1)) % np.uint64(buckets)).astype(np.int32)
+        bucket = splits.value.apply(bucket, hashes)
 
         by_hash = np.argsort(hashes, kind="stable")
         ordered = hashes[by_hash]
@@ -176,12 +215,16 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     keys = [F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc_key"), F.xxhash64("text").alias("text_key")]
     text = F.col("text").cast("binary").alias("text")
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    windows = documents.select(*keys, text).mapInArrow(partial(_windows, buckets=size // BUCKET_BYTES + 1), SENT)
+    buckets = size // BUCKET_BYTES + 1
+    loads = documents.select(text).mapInArrow(partial(_loads, buckets=buckets), "bucket long, n long")
+    full = loads.groupBy("bucket").agg(F.sum("n").alias("n")).where(F.col("n") > FULL).toArrow()
+    splits = documents.sparkSession.sparkContext.broadcast(Splits(buckets, full["bucket"].to_pylist(), full["n"].to_pylist()))
+    windows = documents.select(*keys, text).mapInArrow(partial(_windows, buckets=buckets, splits=splits), SENT)
     spans = windows.groupBy("bucket").applyInArrow(_spans, SPANS)
     spans = saved(spans.groupBy("doc_key", "text_key").agg(F.collect_set(F.struct("first", "last")).alias("spans")), "spans")
     others = [c for c in documents.columns if c not in ("text", "n_words", "n_removed")]
     rows = documents.select(*keys, text, F.struct(*others).alias("document"))
-    rows = rows.join(small(spans, 200), ["doc_key", "text_key"], "left").select("document", "text", "spans")
+    rows = rows.join(small(spans, 64 + 40 * F.size("spans")), ["doc_key", "text_key"], "left").select("document", "text", "spans")
     kind = rows.schema["document"].dataType.simpleString()
     cut = rows.mapInArrow(_cut, f"document {kind}, kept binary, n_words long, n_removed long")
     columns = [F.col("kept").cast("string").alias("text") if c == "text" else F.col("document")[c].alias(c) for c in documents.columns if c in others or c == "text"]

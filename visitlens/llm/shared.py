@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitlens.sources.storage import work_root
@@ -25,6 +25,7 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def small(df: DataFrame, row_bytes: int) -> DataFrame:
-    """``df`` (a saved table of rows of about ``row_bytes``) marked for broadcast if its counted rows are few enough."""
-    return F.broadcast(df) if df.count() * row_bytes <= BROADCAST_BYTES else df
+def small(df: DataFrame, row_bytes: int | Column) -> DataFrame:
+    """``df`` (a saved table) marked for broadcast if its rows, of ``row_bytes`` each, are small enough together."""
+    size = df.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
+    return F.broadcast(df) if size <= BROADCAST_BYTES else df

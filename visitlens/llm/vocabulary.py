@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import repeat
+from itertools import accumulate, repeat
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -43,8 +44,13 @@ def token_counts(texts: DataFrame, split: Split) -> DataFrame:
 
 
 def most_frequent(tokens: DataFrame) -> pa.Table:
-    """The rows of the COMMON most frequent of ``tokens``."""
-    return tokens.orderBy(F.desc("n"), "token").limit(COMMON).toArrow()
+    """The rows of the most frequent of ``tokens``, up to COMMON. Those that tie at the limit are left out.
+
+    Counting the tokens of like frequency first finds the least frequency, so no task has to sort all tokens.
+    """
+    levels = tokens.groupBy(F.floor(F.log2("n") * 32)).agg(F.min("n").alias("n"), F.count("*").alias("tokens")).orderBy(F.desc("n")).collect()
+    fitting = (level.n for level, rank in zip(levels, accumulate(level.tokens for level in levels), strict=True) if rank <= COMMON)
+    return tokens.where(F.col("n") >= min(fitting, default=sys.maxsize)).toArrow()
 
 
 def _look_up(batches: Iterable[pa.RecordBatch], split: Split, common, score) -> Iterator[pa.RecordBatch]:
@@ -79,8 +85,8 @@ def _look_up(batches: Iterable[pa.RecordBatch], split: Split, common, score) ->
 def token_totals(texts: DataFrame, split: Split, tokens: DataFrame, score: Callable | None = None, gain: Callable[[Column, Column], Column] | None = None) -> DataFrame:
     """The columns of ``texts`` but ``text``, with its tokens n, those known, and the known ones' values in total.
 
-    ``tokens`` is a saved table of token, n and value. The values of the COMMON most
-    frequent tokens reach all tasks by broadcast; each text's frequencies of all other
+    ``tokens`` is a saved table of token, n and value. The values of the most
+    frequent tokens (up to COMMON) reach all tasks by broadcast; each text's frequencies of all other
     tokens are joined with the table, and a token met in neither is not known. ``score``
     gives a column of that name from the tokens of several texts, and a number for each
     token; ``gain`` tells from that number and n what a joined token adds to the score.
