@@ -11,6 +11,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from odd_rows import LONG, ODD
 from pyspark.sql import functions as F
 
@@ -37,7 +38,9 @@ def test_near_duplicates_link_through_others_but_not_below_the_threshold(documen
     assert found[5].n_shingles == 196 and found[40].n_shingles == found[41].n_shingles == 0 and found[32].n_shingles == 1
 
 
-def test_repeated_passages_equal_a_plain_search(documents):
+@pytest.mark.parametrize("full", [repeated_passages.FULL, 100])
+def test_repeated_passages_equal_a_plain_search(documents, monkeypatch, full):
+    monkeypatch.setattr(repeated_passages, "FULL", full)
     draw = random.Random(4)
     passage = [f"p{i}" for i in range(45)]
     rows = []
@@ -191,6 +194,13 @@ def test_likelihood_is_the_same_when_word_frequencies_are_joined(documents, monk
     assert np.allclose(*scores, rtol=1e-4)
 
 
+def test_frequent_tokens_leave_out_ties_at_the_limit(spark, monkeypatch):
+    tokens = spark.createDataFrame([(b"a", 900), (b"b", 3), (b"c", 3), (b"d", 40), (b"e", 1)], "token binary, n long")
+    for common, want in ((1, {b"a"}), (3, {b"a", b"d"}), (4, {b"a", b"b", b"c", b"d"}), (9, {b"a", b"b", b"c", b"d", b"e"}), (0, set())):
+        monkeypatch.setattr(vocabulary, "COMMON", common)
+        assert set(vocabulary.most_frequent(tokens)["token"].to_pylist()) == want
+
+
 def test_empty_tables_give_empty_results(empty):
     for found in (near_duplicates.near_duplicates(empty), repeated_passages.without_repeats(empty), token_counts.count_tokens(empty), packing.pack(empty), merge_dropout.encode(empty), text_likelihood.likelihoods(empty, F.lit(False))):
         assert found.count() == 0

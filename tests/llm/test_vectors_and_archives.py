@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from visitlens.llm import legacy_archives
 from visitlens.llm.curve_neighbours import hilbert_keys, nearest
 from visitlens.llm.legacy_archives import arc_records, convert, digest, read_warc
 from visitlens.llm.product_search import largest_products
@@ -76,6 +78,14 @@ def test_archives_there_and_back(spark):
     assert {r.time for r in records} == {"1999-02-03T04:05:06Z"} and all(bytes(r.payload) == payloads[r.key] for r in records if r.payload is not None)
 
 
+def test_files_end_after_the_record_that_fills_them(monkeypatch):
+    monkeypatch.setattr(legacy_archives, "FILE_BYTES", 3000)
+    about = dict.fromkeys(["record_id", "uri", "address", "time", "mime", "payload_digest"], "x") | {"head": b"", "payload_bytes": 1, "response_id": None}
+    records = pa.RecordBatch.from_pylist([about | {"key": i, "payload": b"a" * size} for i, size in enumerate([900, 900, 900, 9000, 10])])
+    files = [f["value"][0].as_py() + b"\r\n" for f in legacy_archives._written([records])]
+    assert [[len(block) for _, block in legacy_archives.warc_records(f)] for f in files] == [[900, 900, 900], [9000], [10]]
+
+
 def test_broken_archives_are_refused():
     with pytest.raises(ValueError, match="cut short"):
         list(arc_records(_arc(1, [b"text"])[:-2]))
