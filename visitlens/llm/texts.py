@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 
 BYTE_FACTOR = 0x9E3779B97F4A7C15
 WORD_FACTOR = 0xC2B2AE3D27D4EB4F
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
@@ -63,7 +63,7 @@ def _polynomials(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, facto
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
-def parts(batches: Iterable[pa.RecordBatch], limit: int = 8 << 20, column: str = "text") -> Iterator[pa.RecordBatch]:
+def parts(batches: Iterable[pa.RecordBatch], limit: int = 2 << 20, column: str = "text") -> Iterator[pa.RecordBatch]:
     """The batches' rows again, in slices whose texts take about ``limit`` bytes (a longer text stands alone)."""
     for batch in batches:
         if not batch.num_rows:
