@@ -38,6 +38,10 @@ def test_products_equal_brute_force(vectors):
     assert all(r.score == whole[r.query_id] @ whole[r.vec_id] for r in found)
 
 
+def test_products_send_no_table_to_all_machines(vectors):
+    assert "BroadcastExchange" not in largest_products(vectors[1])._jdf.queryExecution().toString()
+
+
 def test_neighbours_find_most_and_measure_exactly(vectors):
     table, df = vectors
     want = {x[::2] for q in range(0, 300, 20) for x in _ranked(((table - table[q]) ** 2).sum(1), q, 10)}
