@@ -71,6 +71,13 @@ def test_landing_bounce_revises_bounces(spark, source, scratch):
     assert _rows(again) == _rows(want)
 
 
+@pytest.mark.parametrize("name", ["landing_bounce"])
+def test_no_session_calls_python(spark, source, scratch, name):
+    query = getattr(S, f"start_{name}")(spark, source, target=scratch)
+    S._run(query)
+    assert "InPandas" not in query._jsq.explainInternal(False)
+
+
 def test_late_second_view_ends_a_bounce(spark, scratch, tmp_path):
     t = edge.tables(spark)
     folder = str(tmp_path)

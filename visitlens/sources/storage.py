@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 MARKER = "_COMMITTED"
 
 #: Raise this when kept state (streams, merged tables) can no longer be read by newer code.
-STATE_VERSION = 1
+STATE_VERSION = 2
 
 
 def work_root(spark: SparkSession) -> str:

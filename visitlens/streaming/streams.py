@@ -254,50 +254,9 @@ def streaming_monthly_conversion(spark: SparkSession, source: str, *, target: st
 
 # ---------------------------------------------------------------- landing-page bounce
 
-BOUNCE_DELTAS = "landing_page string, sessions long, bounced_sessions long"
-BOUNCE_STATE = "has_session boolean, min_pid long, landing string, max_pid long"
 
-
-def _bounce_deltas(key, batches, state):
-    """Per session: retract its old (landing page, bounce) contribution and add the new one.
-
-    A session counts once it has both its session row and a view; its landing
-    page is the URL of its smallest view id; it bounces while its smallest
-    and largest view ids are equal (repeats of a view change neither).
-    """
-    if state.exists:
-        has_session, lo, landing, hi = state.get
-    else:
-        has_session, lo, landing, hi = False, None, None, None
-    old = (landing, 1 if lo == hi else 0) if has_session and lo is not None else None
-    for pdf in batches:
-        if (pdf["is_view"] == 0).any():
-            has_session = True
-        views = pdf[pdf["is_view"] == 1]
-        if len(views):
-            i = views["pid"].idxmin()
-            bmin = int(views.at[i, "pid"])
-            bmax = int(views["pid"].max())
-            if lo is None or bmin < lo:
-                url = views.at[i, "url"]
-                lo, landing = bmin, (url if isinstance(url, str) else None)
-            if hi is None or bmax > hi:
-                hi = bmax
-    new = (landing, 1 if lo == hi else 0) if has_session and lo is not None else None
-    rows = []
-    if old != new:
-        if old is not None:
-            rows.append((old[0], -1, -old[1]))
-        if new is not None:
-            rows.append((new[0], 1, new[1]))
-    state.update((bool(has_session), lo, landing, hi))
-    yield pd.DataFrame(rows, columns=["landing_page", "sessions", "bounced_sessions"]).astype(
-        {"sessions": "int64", "bounced_sessions": "int64"}
-    )
-
-
-def _bounce_sink(folder: str) -> SnapshotSink:
-    return SnapshotSink(f"{folder}/result", ["landing_page"], mode="add", values=["sessions", "bounced_sessions"])
+def _bounce_sink(folder: str) -> ChangeLogSink:
+    return ChangeLogSink(f"{folder}/result", [SID])
 
 
 def start_landing_bounce(
@@ -307,17 +266,19 @@ def start_landing_bounce(
     _use_rocksdb(spark)
     folder = _folder(spark, "streaming_landing_bounce", source, target)
     sessions = read_stream(spark, source, SESSIONS, max_files_per_trigger=max_files_per_trigger).select(
-        F.col(SID), F.lit(-1).cast("long").alias("pid"), F.lit(None).cast("string").alias("url"), F.lit(0).alias("is_view")
+        F.col(SID), F.lit(None).cast("long").alias("pid"), F.lit(None).cast("string").alias("url"), F.lit(0).alias("is_view")
     )
     views = read_stream(spark, source, PAGEVIEWS, max_files_per_trigger=max_files_per_trigger).select(
         F.col(SID), F.col(PID).alias("pid"), F.col(URL).alias("url"), F.lit(1).alias("is_view")
     )
-    deltas = (
-        sessions.unionByName(views)
-        .groupBy(SID)
-        .applyInPandasWithState(_bounce_deltas, BOUNCE_DELTAS, BOUNCE_STATE, "append", GroupStateTimeout.NoTimeout)
+    # A session counts once it has both its own row and a view; repeats of a view leave a bounce a bounce.
+    per_session = sessions.unionByName(views).groupBy(SID).agg(
+        (F.min("is_view") == 0).alias("has_session"),
+        F.min_by("url", "pid").alias("landing_page"),
+        F.min("pid").alias("first_pid"),
+        F.max("pid").alias("last_pid"),
     )
-    return _start(deltas, _bounce_sink(folder), folder, "append", "landing_bounce", available_now)
+    return _start(per_session, _bounce_sink(folder), folder, "update", "landing_bounce", available_now)
 
 
 def streaming_landing_bounce(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
@@ -329,7 +290,9 @@ def streaming_landing_bounce(spark: SparkSession, source: str, *, target: str |
         return spark.createDataFrame(
             [], "landing_page string, sessions bigint, bounced_sessions bigint, bounce_rate double"
         )
-    return out.where(F.col("sessions") > 0).select(
+    counted = out.where(F.col("has_session") & F.col("first_pid").isNotNull()).groupBy("landing_page")
+    bounced = F.count_if(F.col("first_pid") == F.col("last_pid"))
+    return counted.agg(F.count("*").alias("sessions"), bounced.alias("bounced_sessions")).select(
         "landing_page",
         "sessions",
         "bounced_sessions",
