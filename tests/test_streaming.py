@@ -71,7 +71,7 @@ def test_landing_bounce_revises_bounces(spark, source, scratch):
     assert _rows(again) == _rows(want)
 
 
-@pytest.mark.parametrize("name", ["landing_bounce"])
+@pytest.mark.parametrize("name", ["landing_bounce", "monthly_conversion"])
 def test_no_session_calls_python(spark, source, scratch, name):
     query = getattr(S, f"start_{name}")(spark, source, target=scratch)
     S._run(query)

@@ -12,25 +12,19 @@ late it arrives, so state is kept for every key.  The RocksDB state store is
 selected when the session has not chosen one, so that state lives on local
 disk and in checkpoints rather than in executor memory.
 
-* Session landings and weekly counts are plain streaming aggregations
-  (partial aggregation before the shuffle; repeats of a row change nothing).
+* All of them are plain streaming aggregations (partial aggregation before
+  the shuffle; repeats of a row change nothing).
 * Monthly conversion and landing-page bounce must *revise* earlier counts:
   a session's month is only known once its row arrives, and a session stops
-  being a bounce when its second view arrives.  A per-session state function
-  (``applyInPandasWithState``) keeps O(1) state per session and emits signed
-  deltas for the per-month or per-page table, which the sink adds up.
+  being a bounce when its second view arrives.  So the stream keeps one row
+  per session, and the table per month or page is summed from the latest rows.
 """
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from visitlens.functions.exprs import month_label, ratio_half_up, week_start_sunday
 from visitlens.operators.columns import AT, OID, PID, SID, URL
@@ -38,10 +32,6 @@ from visitlens.sources import storage
 from visitlens.sources.tables import ORDERS, PAGEVIEWS, SCHEMAS, SESSIONS, table_path
 from visitlens.streaming.sinks import ChangeLogSink, SnapshotSink
 
-# The per-session state functions below run in Python workers; ship them by
-# value so executors need pandas but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 DEFAULT_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
@@ -165,46 +155,9 @@ def streaming_weekly_sessions_by_source(spark: SparkSession, source: str, *, tar
 
 # ---------------------------------------------------------------- monthly conversion
 
-MONTH_DELTAS = "years_months string, session_count long, order_count long"
-MONTH_STATE = "month string, pending_orders long"
-
-
-def _month_deltas(key, batches, state):
-    """Per session: emit its month's +1 session once the session row is seen, and +n per new order.
-
-    Orders arriving before their session wait in ``pending_orders``.  Orders
-    reach this function once each (they are de-duplicated by order id
-    upstream); repeated session rows are ignored.
-    """
-    if state.exists:
-        month, pending = state.get
-    else:
-        month, pending = None, 0
-    new_orders = 0
-    seen_month = None
-    for pdf in batches:
-        new_orders += int((pdf["is_order"] == 1).sum())
-        if seen_month is None:
-            months = pdf.loc[pdf["is_order"] == 0, "month"]
-            if len(months):
-                seen_month = months.iloc[0]
-    rows = []
-    if month is None and seen_month is not None:
-        month = seen_month
-        rows.append((month, 1, int(pending) + new_orders))
-        pending = 0
-    elif month is None:
-        pending = int(pending) + new_orders
-    elif new_orders:
-        rows.append((month, 0, new_orders))
-    state.update((month, int(pending)))
-    yield pd.DataFrame(rows, columns=["years_months", "session_count", "order_count"]).astype(
-        {"session_count": "int64", "order_count": "int64"}
-    )
-
 
-def _monthly_sink(folder: str) -> SnapshotSink:
-    return SnapshotSink(f"{folder}/result", ["years_months"], mode="add", values=["session_count", "order_count"])
+def _monthly_sink(folder: str) -> ChangeLogSink:
+    return ChangeLogSink(f"{folder}/result", [SID])
 
 
 def start_monthly_conversion(
@@ -223,12 +176,9 @@ def start_monthly_conversion(
         .dropDuplicates([OID])
         .select(F.col(SID), F.lit(None).cast("string").alias("month"), F.lit(1).alias("is_order"))
     )
-    deltas = (
-        sessions.unionByName(orders)
-        .groupBy(SID)
-        .applyInPandasWithState(_month_deltas, MONTH_DELTAS, MONTH_STATE, "append", GroupStateTimeout.NoTimeout)
-    )
-    return _start(deltas, _monthly_sink(folder), folder, "append", "monthly_conversion", available_now)
+    # Orders that arrive before their session wait in its row, which has no month yet.
+    per_session = sessions.unionByName(orders).groupBy(SID).agg(F.min("month").alias("month"), F.sum("is_order").alias("orders"))
+    return _start(per_session, _monthly_sink(folder), folder, "update", "monthly_conversion", available_now)
 
 
 def streaming_monthly_conversion(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
@@ -241,7 +191,9 @@ def streaming_monthly_conversion(spark: SparkSession, source: str, *, target: st
             [], "years_months string, session_count bigint, order_count bigint, cvr_percent double"
         )
     return (
-        out.where(F.col("session_count") > 0)
+        out.where(F.col("month").isNotNull())
+        .groupBy(F.col("month").alias("years_months"))
+        .agg(F.count("*").alias("session_count"), F.sum("orders").alias("order_count"))
         .select(
             "years_months",
             "session_count",
