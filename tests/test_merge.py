@@ -64,6 +64,20 @@ def test_pageview_batches_drop_stored_deliveries(spark, scratch):
     assert store.quarantine().count() == 0
 
 
+def test_a_batch_meets_the_stored_rows_in_one_shuffle(spark, scratch, monkeypatch):
+    plans, write = {}, storage.write_once
+
+    def noted(df, target, **options):
+        plans[target.rsplit("/", 1)[-1]] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, target, **options)
+
+    monkeypatch.setattr(storage, "write_once", noted)
+    store = KeyedStore(spark, f"{scratch}/once", SESSIONS)
+    for i in (1, 2):
+        store.apply(f"b{i}", spark.createDataFrame([_session(1), _session(i)], SESSIONS_SCHEMA))
+    assert plans["rows"].count("hashpartitioning") == 1
+
+
 def test_incremental_facts_match_full_build(spark, scratch):
     t = edge.tables(spark)
     sessions, views, orders = t.sessions, t.pageviews, t.orders

@@ -26,7 +26,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -51,7 +51,7 @@ QUARANTINE_SCHEMA = "reason string, raw string, source_file string"
 class Checked:
     """Rows of one raw input split into typed candidates and rejected rows."""
 
-    typed: DataFrame  # declared columns, only rows that passed the row checks
+    typed: DataFrame  # declared columns and _raw (the raw row), only rows that passed the row checks
     rejected: DataFrame  # reason, raw (JSON of the raw row), source_file
 
 
@@ -75,10 +75,6 @@ def read_raw(spark: SparkSession, path: str, name: str, fmt: str = "parquet") ->
     return df.withColumn("_source_file", F.input_file_name())
 
 
-def _raw_json(raw: DataFrame, cols: list[str]) -> Column:
-    return F.to_json(F.struct(*[raw[c] for c in cols]))
-
-
 def check_rows(raw: DataFrame, name: str) -> Checked:
     """Cast raw rows to the declared schema and attach a rejection reason to bad ones."""
     schema = SCHEMAS[name]
@@ -96,7 +92,7 @@ def check_rows(raw: DataFrame, name: str) -> Checked:
         typed_cols.append(typed.alias(f.name))
     staged = raw.select(
         *typed_cols,
-        _raw_json(raw, raw_cols).alias("_raw"),
+        F.struct(*[raw[c] for c in raw_cols]).alias("_raw"),
         (raw["_source_file"] if "_source_file" in present else F.lit(None).cast("string")).alias("_source_file"),
         *[p.alias(f"_p{i}") for i, p in enumerate(problems)],
     )
@@ -106,7 +102,7 @@ def check_rows(raw: DataFrame, name: str) -> Checked:
     names = [f.name for f in schema.fields]
     typed = staged.where(F.col("_reason").isNull()).select(*names, "_raw", "_source_file")
     rejected = staged.where(F.col("_reason").isNotNull()).select(
-        F.col("_reason").alias("reason"), F.col("_raw").alias("raw"), F.col("_source_file").alias("source_file")
+        F.col("_reason").alias("reason"), F.to_json("_raw").alias("raw"), F.col("_source_file").alias("source_file")
     )
     return Checked(typed, rejected)
 
@@ -122,10 +118,14 @@ def resolve_versions(typed: DataFrame, name: str) -> tuple[DataFrame, DataFrame]
     counted = distinct_rows.withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy(key)))
     clean = counted.where(F.col("_versions") == 1).select(*names)
     conflicted = counted.where(F.col("_versions") > 1).select(key).distinct()
-    rejected = typed.join(conflicted, key, "left_semi").select(
-        F.lit(CONFLICT).alias("reason"), F.col("_raw").alias("raw"), F.col("_source_file").alias("source_file")
+    return clean, conflicting_rows(typed, conflicted, key)
+
+
+def conflicting_rows(typed: DataFrame, conflicted: DataFrame, key: str) -> DataFrame:
+    """The checked rows whose key is among ``conflicted``, as rejects."""
+    return typed.join(conflicted, key, "left_semi").select(
+        F.lit(CONFLICT).alias("reason"), F.to_json("_raw").alias("raw"), F.col("_source_file").alias("source_file")
     )
-    return clean, rejected
 
 
 def clean_table(raw: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:

@@ -4,7 +4,8 @@ A :class:`KeyedStore` is the clean table of one traffic table, built by
 applying raw batches in order.  Each applied batch leaves, under
 ``<root>/batch-<seq>-<batch fingerprint>/``:
 
-* ``rows``: accepted rows whose key was not stored before (appended),
+* ``rows``: new rows, each with the number of versions its key has in this batch
+  and the store; those with one version are appended,
 * ``conflicts``: keys found with two different versions in this batch or
   against a stored row,
 * ``quarantine``: this batch's rejected rows, with a reason, plus stored rows
@@ -25,14 +26,13 @@ touches (a semi join on the batch's keys) and writes only its own rows.
 from __future__ import annotations
 
 import re
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from visitlens.sources import storage
-from visitlens.sources.load import CONFLICT, check_rows
+from visitlens.sources.load import CONFLICT, check_rows, conflicting_rows
 from visitlens.sources.tables import KEYS, SCHEMAS
 
 APPLIED = "_APPLIED"
@@ -81,7 +81,7 @@ class KeyedStore:
     def clean(self, before: int | None = None) -> DataFrame:
         """The clean table after all applied batches (or those before ``before``)."""
         folders = self._applied(before)
-        rows = self._read(folders, "rows", self._schema())
+        rows = self._read(folders, "rows", f"{self._schema()}, _versions bigint").where("_versions = 1")
         bad = self._read(folders, "conflicts", f"{self.key} bigint")
         return rows.join(bad, self.key, "left_anti").select(*self.names)
 
@@ -103,42 +103,25 @@ class KeyedStore:
         folder = f"{self.root}/batch-{seq:08d}-{fp}"
 
         key, names = self.key, self.names
-        stored = self.clean(before=seq)
-        known_bad = self.conflicted(before=seq)
         checked = check_rows(raw, self.name)
-        candidates = checked.typed.select(*names).dropDuplicates(names)
-        batch_keys = candidates.select(key).distinct()
-        old = stored.join(batch_keys, key, "left_semi")
+        # All rows of a key meet in one shuffle; repeats and versions are then told apart in place.
         both = (
-            candidates.withColumn("_new", F.lit(1))
-            .unionByName(old.withColumn("_new", F.lit(0)))
+            checked.typed.select(*names)
+            .withColumn("_new", F.lit(1))
+            .unionByName(self.clean(before=seq).withColumn("_new", F.lit(0)))
+            .repartition(key)
             .groupBy(*names)
             .agg(F.min("_new").alias("_new"))
             .withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy(key)))
         )
-        append = (
-            both.where((F.col("_versions") == 1) & (F.col("_new") == 1))
-            .join(known_bad, key, "left_anti")
-            .select(*names)
+        rows = self.spark.read.parquet(storage.write_once(both.where("_new = 1 OR _versions > 1"), f"{folder}/rows"))
+        versions = rows.where("_versions > 1")
+        conflicts = self.spark.read.parquet(storage.write_once(versions.select(key).distinct(), f"{folder}/conflicts"))
+        withdrawn = versions.where("_new = 0").select(
+            F.lit(CONFLICT).alias("reason"), F.to_json(F.struct(*names)).alias("raw"), F.lit(None).cast("string").alias("source_file")
         )
-        new_conflicts = both.where(F.col("_versions") > 1).select(key).distinct()
-        bad_keys = new_conflicts.unionByName(known_bad.join(batch_keys, key, "left_semi")).distinct()
-        quarantined = reduce(
-            DataFrame.unionByName,
-            [
-                checked.rejected,
-                checked.typed.join(bad_keys, key, "left_semi").select(
-                    F.lit(CONFLICT).alias("reason"), F.col("_raw").alias("raw"), F.col("_source_file").alias("source_file")
-                ),
-                stored.join(new_conflicts, key, "left_semi").select(
-                    F.lit(CONFLICT).alias("reason"),
-                    F.to_json(F.struct(*names)).alias("raw"),
-                    F.lit(None).cast("string").alias("source_file"),
-                ),
-            ],
-        )
-        storage.write_once(append, f"{folder}/rows")
-        storage.write_once(new_conflicts, f"{folder}/conflicts")
+        bad_keys = self.conflicted(before=seq).unionByName(conflicts)
+        quarantined = checked.rejected.unionByName(conflicting_rows(checked.typed, bad_keys, key)).unionByName(withdrawn)
         storage.write_once(quarantined, f"{folder}/quarantine")
         storage.create_text(self.spark, f"{folder}/{APPLIED}", batch_id)
         return True
