@@ -91,13 +91,17 @@ class SessionFactsTable:
             return False
         for name, raw in batch.items():
             self.stores[name].apply(batch_id, raw)
+        seq = (versions[-1][0] + 1) if versions else 1
+        target = f"{self.root}/facts/facts-{seq:08d}-{fp}"
         touched = reduce(
             DataFrame.unionByName,
             [raw.select(F.col(SID).try_cast("long").alias(SID)) for raw in batch.values()],
         ).where(F.col(SID).isNotNull()).distinct()
+        # Both are needed several times, so they are worked out once and read back.
+        touched = self.spark.read.parquet(storage.write_once(touched, f"{target}/touched"))
         clean = {name: store.clean().join(touched, SID, "left_semi") for name, store in self.stores.items()}
         recomputed = session_facts_frame(Tables(clean[SESSIONS], clean[PAGEVIEWS], clean[ORDERS]))
-        recomputed = recomputed.select(*FACTS_COLUMNS).withColumn(MONTH, month_label(AT))
+        recomputed = self.spark.read.parquet(storage.write_once(recomputed.select(*FACTS_COLUMNS), f"{target}/recomputed")).withColumn(MONTH, month_label(AT))
         manifest = self._manifest(versions[-1][2] if versions else None)
         previous = self._read(manifest.values()).withColumn(MONTH, month_label(AT))
         # Months whose rows change: those of the touched sessions before and after the batch.
@@ -108,8 +112,6 @@ class SessionFactsTable:
         changed = {_month_folder(r[0]) for r in months.collect()}
         kept = self._read([manifest[m] for m in sorted(changed) if m in manifest]).join(touched, SID, "left_anti")
         rewritten = kept.withColumn(MONTH, month_label(AT)).unionByName(recomputed)
-        seq = (versions[-1][0] + 1) if versions else 1
-        target = f"{self.root}/facts/facts-{seq:08d}-{fp}"
         data = storage.write_once(rewritten, f"{target}/data", partition_by=[MONTH])
         fs, p = storage._fs(self.spark, f"{data}/{MONTH}=*")
         written = {str(st.getPath().getName()): str(st.getPath().toString()) for st in fs.globStatus(p) or []}
