@@ -150,8 +150,12 @@ def bounced_sessions(pageviews: DataFrame) -> DataFrame:
 
 
 def session_depth(pageviews: DataFrame, name: str = "pvc") -> DataFrame:
-    """Number of distinct views of each session that has views."""
-    return pageviews.groupBy(SID).agg(F.count_distinct(F.col(PID)).alias(name))
+    """Number of distinct views of each session that has views.
+
+    Hardly any view repeats, so views are spread over all tasks before they are counted:
+    a task that reads a large file then holds none of its views.
+    """
+    return pageviews.select(SID, PID).repartition(SID, PID).groupBy(SID).agg(F.count_distinct(F.col(PID)).alias(name))
 
 
 def page_popularity(pageviews: DataFrame, name: str = "pvc") -> DataFrame:
