@@ -50,5 +50,7 @@ def normalized_sessions(spark: SparkSession, source: str, *, target: str | None
 
 def normalized_pageviews(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
     """Write and return all pageviews, repeated rows once, with plain page paths."""
-    rows = read_table(spark, source, PAGEVIEWS).distinct().withColumn("pageview_url", normal_path(F.col("pageview_url")))
+    views = read_table(spark, source, PAGEVIEWS)
+    # Spread first, since a task that reads a large file would hold all of its views to compare them.
+    rows = views.repartition(*views.columns).distinct().withColumn("pageview_url", normal_path(F.col("pageview_url")))
     return _written(rows, spark, "normalized_pageviews", source, PAGEVIEWS, target)
