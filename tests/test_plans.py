@@ -9,6 +9,7 @@ import pytest
 from visitlens.operators.landing import landing_by_time
 from visitlens.plans import operator_reports as O
 from visitlens.plans import reports as R
+from visitlens.plans import traffic_health
 from visitlens.sources.tables import Tables
 
 
@@ -66,3 +67,10 @@ def test_landing_by_time_cuts_sessions_before_the_shuffle(spark, sf001):
     text = plan(landing_by_time(Tables.read(spark, sf001).pageviews))
     assert "Join" not in text
     assert "WindowGroupLimit" in text.split("Exchange hashpartitioning(website_session_id")[-1]
+
+
+def test_views_are_spread_before_they_are_compared(spark, sf0001, scratch):
+    source = Tables.read(spark, sf0001)
+    for df in (R.pageviews_per_session(spark, source), traffic_health.robot_sessions(spark, source)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert plan.rindex("Exchange") > plan.rindex("Aggregate")

@@ -40,7 +40,8 @@ def robot_sessions(spark: SparkSession, source, *, views: int = 100, hours: int
     over (session, day), the others from each day's first and last view, so no session is
     sorted in one task.
     """
-    pageviews = Tables.of(spark, source).pageviews.select(SID, PID, AT)
+    # Spread evenly first, so that a task that reads a large file doesn't hold all of its sessions and views.
+    pageviews = Tables.of(spark, source).pageviews.select(SID, PID, AT).repartition(SID, PID, AT)
     long = F.max(AT) >= F.min(AT) + F.make_dt_interval(hours=F.lit(hours))
     # Repeated rows can only add to this count, so it leaves no robot out.
     likely = pageviews.groupBy(SID).agg(F.count("*").alias("n"), long.alias("long")).where((F.col("n") >= views) & F.col("long")).select(SID)
