@@ -18,8 +18,8 @@ OVERLAP = 4
 WIDTH = 16
 HIDDEN = 32
 COMPONENTS = 32
-#: Windows that are read at once, and of how many of them one is also learnt from by gradients.
-BATCH, STRIDE = 1024, 8
+#: Windows that are read at once, and those of a step on the first texts.
+BATCH, STEP = 1024, 128
 #: Weight of the corpus's own symbol frequencies in every distribution.
 PRIOR = 50.0
 
@@ -120,7 +120,7 @@ class AttentionModel:
         return out
 
     def study(self, stream: np.ndarray, first: np.ndarray, descent: Descent, rate: float = 0.002) -> tuple[np.ndarray, np.ndarray]:
-        """Read the texts once, with a gradient step from every eighth window of a batch; the distributions stay.
+        """Read the texts once, with a gradient step from all windows of a batch; the distributions stay.
 
         Gives how often each symbol is expected to have come from each component, and the
         natural log-probability of each symbol of the texts before its batch was learnt from.
@@ -128,12 +128,10 @@ class AttentionModel:
         counts, logs = np.zeros(self.table.shape), np.zeros(len(stream))
         for before, after, place in windows(stream, first):
             scored = place >= 0
-            share = self._forward(before)[-1] * self.table[after.ravel()]
-            p = np.einsum("ij->i", share)
+            worth = scored.ravel().astype(np.float32)
+            slopes, share, p = self._slopes(before, after, worth)
             logs[place[scored]] = np.log(p[scored.ravel()])
-            share *= (scored.ravel() / p)[:, None].astype(np.float32)
-            self._add(counts, after.ravel(), share)
-            slopes, _, _ = self._slopes(before[::STRIDE], after[::STRIDE], scored[::STRIDE].ravel().astype(np.float32))
+            self._add(counts, after.ravel(), share * worth[:, None])
             descent.step(slopes, rate)
         return counts, logs
 
@@ -146,7 +144,7 @@ class AttentionModel:
     def fit(self, stream: np.ndarray, first: np.ndarray, steps: int = 4000, rate: float = 0.01, seed: int = 5) -> AttentionModel:
         """Train by gradient steps on batches of windows; distributions follow the expected counts as they come."""
         draw = np.random.default_rng(seed)
-        batches = list(windows(stream, first, BATCH // STRIDE))
+        batches = list(windows(stream, first, STEP))
         if not batches:
             return self
         descent = Descent(self.weights)
