@@ -15,7 +15,7 @@ import pytest
 from odd_rows import LONG, ODD
 from pyspark.sql import functions as F
 
-from visitlens.llm import merge_dropout, near_duplicates, packing, repeated_passages, text_likelihood, token_counts, vocabulary
+from visitlens.llm import merge_dropout, near_duplicates, packing, repeated_passages, shared, text_likelihood, token_counts, vocabulary
 from visitlens.llm.line_quality import LineField, fit_field, line_features, quality
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -63,6 +63,16 @@ def test_repeated_passages_equal_a_plain_search(documents, monkeypatch, full):
     assert {r.row for r in found.collect()} == {7}
 
 
+def test_a_removed_passage_is_one_interval(documents, monkeypatch):
+    kept = {}
+    monkeypatch.setattr(repeated_passages, "BUCKET_BYTES", 100)
+    monkeypatch.setattr(repeated_passages, "saved", lambda df, name: kept.setdefault(name, shared.saved(df, name)))
+    passage = " ".join(f"w{i}" for i in range(300))
+    found = repeated_passages.without_repeats(documents((1, passage, "s"), (2, f"a {passage} b {passage}", "s"))).collect()
+    assert {r["doc_id"]: (r["n_removed"], r["text"]) for r in found} == {1: (0, passage), 2: (600, "a b")}
+    assert [[(s["first"], s["last"]) for s in sorted(r["spans"])] for r in kept["spans"].collect()] == [[(1, 301), (302, 602)]]
+
+
 def test_texts_keep_their_lines_around_removed_passages(documents):
     passage = " ".join(f"p{i}" for i in range(25))
     texts = ["def f():\n    return  1\n", f"{passage}\n", f"if a:\n    {passage}\n    b\n", f"c {passage} d\te", f"{passage}\n  f", f"g\n{passage}", passage]

@@ -20,7 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitlens.llm.shared import saved, small
@@ -28,10 +28,10 @@ from visitlens.llm.texts import parts, run_hashes, word_hashes
 
 WINDOW = 20
 GRAM = 6
-#: Text bytes per bucket: about three million windows, which one task sorts in memory.
-BUCKET_BYTES = 16 << 20
+#: Text bytes per bucket: under a million windows. Spark and Python each hold a whole bucket, in several copies.
+BUCKET_BYTES = 4 << 20
 #: Windows of a bucket beyond which it is split.
-FULL = 6_000_000
+FULL = 1_500_000
 #: Windows that a task must have for a bucket to report it. Smaller numbers don't fill a bucket even together.
 FEW = 8
 
@@ -119,16 +119,27 @@ def _windows(batches: Iterable[pa.RecordBatch], buckets: int, splits) -> Iterato
         if len(np.unique(keys[:, 0])) < len(keys):
             again = _later(hashes, keys[:, 0][doc], start)
         place = np.argsort(bucket, kind="stable")
-        edges = np.flatnonzero(np.diff(bucket[place])) + 1
-        for at in np.split(place, edges):
-            own, old = at[~again[at]], at[again[at]]
-            begins, lengths = _runs(doc[own], start[own])
-            runs = np.column_stack([keys[doc[own][begins]], start[own][begins], lengths])
-            begins, lengths = _runs(doc[old], start[old])
-            settled = np.column_stack([keys[doc[old][begins]], start[old][begins], start[old][begins] + lengths - 1 + WINDOW])
-            row = [[int(bucket[at[0]])], [hashes[own].tobytes()], [runs.tobytes()], [settled.tobytes()]]
-            types = (pa.int32(), pa.binary(), pa.binary(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(row, types, strict=True)], ["bucket", "hashes", "runs", "settled"])
+        own, old = place[~again[place]], place[again[place]]
+        begins, lengths = _runs(bucket[own], doc[own], start[own])
+        at = own[begins]
+        runs = np.column_stack([keys[doc[at]], start[at], lengths])
+        to, sizes = _runs(bucket[old], doc[old], start[old])
+        last = old[to]
+        settled = np.column_stack([keys[doc[last]], start[last], start[last] + sizes - 1 + WINDOW])
+        filled = np.unique(bucket)
+        columns = [
+            pa.array(filled, pa.int32()),
+            _pieces(hashes[own], bucket[own], filled),
+            _pieces(runs, bucket[at], filled),
+            _pieces(settled, bucket[last], filled),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, ["bucket", "hashes", "runs", "settled"])
+
+
+def _pieces(rows: np.ndarray, bucket: np.ndarray, buckets: np.ndarray) -> pa.Array:
+    """The bytes of each bucket's rows, which lie together in the order of ``buckets``."""
+    ends = np.append(np.searchsorted(bucket, buckets), len(bucket)) * (rows.nbytes // max(len(rows), 1))
+    return pa.Array.from_buffers(pa.binary(), len(buckets), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(rows.tobytes())])
 
 
 def _later(hashes: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -165,6 +176,15 @@ def _spans(table: pa.Table) -> pa.Table:
     return pa.table([pa.array(spans[:, i], k) for i, k in enumerate(kinds)], ["doc_key", "text_key", "first", "last"])
 
 
+def _merged(spans: DataFrame) -> DataFrame:
+    """Each text's intervals, those that overlap or touch made one."""
+    text = Window.partitionBy("doc_key", "text_key").orderBy("first", "last")
+    reached = F.max("last").over(text.rowsBetween(Window.unboundedPreceding, -1))
+    marked = spans.withColumn("new", F.when(F.col("first") <= reached, 0).otherwise(1))
+    passages = marked.withColumn("passage", F.sum("new").over(text.rowsBetween(Window.unboundedPreceding, 0)))
+    return passages.groupBy("doc_key", "text_key", "passage").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+
+
 def _without(text: bytes, spans: list[dict]) -> tuple[bytes, int]:
     """``text`` less the words in ``spans``, and how many those are.
 
@@ -221,7 +241,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     splits = documents.sparkSession.sparkContext.broadcast(Splits(buckets, full["bucket"].to_pylist(), full["n"].to_pylist()))
     windows = documents.select(*keys, text).mapInArrow(partial(_windows, buckets=buckets, splits=splits), SENT)
     spans = windows.groupBy("bucket").applyInArrow(_spans, SPANS)
-    spans = saved(spans.groupBy("doc_key", "text_key").agg(F.collect_set(F.struct("first", "last")).alias("spans")), "spans")
+    spans = saved(_merged(spans).groupBy("doc_key", "text_key").agg(F.collect_list(F.struct("first", "last")).alias("spans")), "spans")
     others = [c for c in documents.columns if c not in ("text", "n_words", "n_removed")]
     rows = documents.select(*keys, text, F.struct(*others).alias("document"))
     rows = rows.join(small(spans, 64 + 40 * F.size("spans")), ["doc_key", "text_key"], "left").select("document", "text", "spans")
