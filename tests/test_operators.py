@@ -71,3 +71,13 @@ def test_variant_completion_counts_overlaps(views, rows):
             want[label] = (len(exposed), len(done))
     got = variant_completion(views, {"/billing": 1, "/billing-2": 2}).collect()
     assert {r[0]: (r[1], r[2]) for r in got} == want
+
+
+def test_session_depth_takes_more_tasks_for_more_views(spark, monkeypatch):
+    from visitlens.operators import landing
+
+    monkeypatch.setattr(landing, "VIEWS_PER_TASK", 10, raising=False)
+    views = [(1, i % 40) for i in range(80)] + [(i, 100 + i) for i in range(2, 12)] + [(None, 200), (12, None)]
+    found = landing.session_depth(spark.createDataFrame(views, "website_session_id long, website_pageview_id long"))
+    assert {r[0]: r[1] for r in found.collect()} == {1: 40, **dict.fromkeys(range(2, 12), 1), None: 1, 12: 0}
+    assert found.rdd.getNumPartitions() == 10

@@ -20,6 +20,9 @@ from pyspark.sql.window import Window
 from visitlens.functions.exprs import TimeWindow, ratio_half_up, week_start_monday
 from visitlens.operators.columns import AT, PID, SID, URL
 
+#: Views that one task counts: about 400 MB in the hash tables of a distinct count.
+VIEWS_PER_TASK = 1_000_000
+
 
 def landing_summary(
     pageviews: DataFrame,
@@ -152,10 +155,14 @@ def bounced_sessions(pageviews: DataFrame) -> DataFrame:
 def session_depth(pageviews: DataFrame, name: str = "pvc") -> DataFrame:
     """Number of distinct views of each session that has views.
 
-    Hardly any view repeats, so views are spread over all tasks before they are counted:
-    a task that reads a large file then holds none of its views.
+    Both steps, distinct views and then their number per session, use as many tasks as the views
+    need at VIEWS_PER_TASK each, so that a task holds no more of a larger table. A hot
+    session's views are spread over all tasks of the first step.
     """
-    return pageviews.select(SID, PID).repartition(SID, PID).groupBy(SID).agg(F.count_distinct(F.col(PID)).alias(name))
+    tasks = pageviews.count() // VIEWS_PER_TASK + 1
+    part = F.pmod(F.xxhash64(PID), F.lit(tasks)).alias("_part")
+    counted = pageviews.select(SID, PID, part).repartition(tasks, SID, "_part").groupBy(SID, "_part").agg(F.count_distinct(F.col(PID)).alias("_views"))
+    return counted.select(SID, "_views").repartition(tasks, SID).groupBy(SID).agg(F.sum("_views").alias(name))
 
 
 def page_popularity(pageviews: DataFrame, name: str = "pvc") -> DataFrame:
