@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import sys
 from collections import Counter
 from zlib import crc32
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from visitlens.llm import merge_dropout, near_duplicates, packing, repeated_passages, shared, text_likelihood, token_counts, vocabulary
 from visitlens.llm.line_quality import LineField, fit_field, line_features, quality
+from visitlens.llm.subwords import vocabulary_file, word_encoder
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
@@ -130,6 +132,26 @@ def test_packing_places_every_token_once(odd):
         assert max(filled.values()) <= 2048 and sorted(filled.values())[1:] == [2048] * (len(filled) - 1)
 
 
+def test_word_ids_equal_the_library():
+    from tokenizers import Tokenizer
+
+    encoder, library = word_encoder(vocabulary_file(packing.MODEL)), Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.MODEL))
+    texts = ["don't 's's ''s ('tis 've'll x're 'r 12a3 'd'dd it's!", "we're'", "'", " a  b ' ", "É e\u0301 ½²٣ İx a\u3000b a\x00b", "", None, "\n"]
+    found = encoder.texts(pa.array([t and t.encode() for t in texts], pa.binary()), 1).to_pylist()
+    assert [np.frombuffer(f, "<u2").tolist() for f in found] == [[*library.encode(t or "", add_special_tokens=False).ids, 1] for t in texts]
+
+
+def test_encoding_takes_no_python_step_for_each_word():
+    encoder, calls = word_encoder(vocabulary_file(packing.MODEL)), Counter()
+    text = pa.array([" ".join(f"{chr(97 + i % 26)}x{chr(97 + i // 26 % 26)}q{chr(97 + i // 676)}" for i in range(17_000)).encode()], pa.binary())
+    sys.setprofile(lambda frame, event, arg: calls.update([event]))
+    try:
+        encoder.texts(text, 1)
+    finally:
+        sys.setprofile(None)
+    assert calls["call"] + calls["c_call"] < 17_000
+
+
 def test_packing_keeps_the_mixture(documents):
     rows = [(i, "the word " * (50 + i % 90), "big" if i % 4 else "small") for i in range(400)]
     found = packing.pack(documents(*rows)).join(documents(*rows).select("doc_id", "source"), "doc_id")

@@ -14,12 +14,13 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from visitlens.llm.shared import saved
-from visitlens.llm.subwords import SLICE, vocabulary_file, word_encoder
+from visitlens.llm.subwords import vocabulary_file, word_encoder
 from visitlens.llm.texts import parts
 
 MODEL = "word_bpe_49k.json"
@@ -29,6 +30,8 @@ END = 1
 PIECE = 256
 #: Tokens of one partition, which a task holds at 2 bytes each.
 PARTITION = 4 << 20
+#: Text bytes that are encoded at once. With more, fewer words are encoded again, but a task holds more.
+TEXTS = 4 << 20
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids array<int>"
 
@@ -94,11 +97,11 @@ def pack(documents: DataFrame, *, mixture: dict[str | None, float] | None = None
     model = documents.sparkSession.sparkContext.broadcast(vocabulary_file(MODEL, folder))
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = word_encoder(model.value), np.array([END], "<u2").tobytes()
-        for part in parts(batches, SLICE):
-            ids = [i + end for i in encoder.texts(part.column("text").to_pylist())]
-            sizes = pa.array([len(i) // 2 for i in ids], pa.int64())
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("source"), sizes, pa.array(ids, pa.binary())], ["doc_id", "source", "n", "ids"])
+        encoder = word_encoder(model.value)
+        for part in parts(batches, TEXTS):
+            ids = encoder.texts(part.column("text"), END)
+            sizes = pc.divide(pc.binary_length(ids), 2)
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("source"), sizes, ids.cast(pa.binary())], ["doc_id", "source", "n", "ids"])
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), F.col("text").cast("binary").alias("text"))
     tokens = saved(texts.mapInArrow(encoded, "doc_id long, source string, n long, ids binary"), "tokens")

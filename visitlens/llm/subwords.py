@@ -14,9 +14,10 @@ from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import regex
 
-from visitlens.llm.texts import mix
+from visitlens.llm.texts import flat, mix
 
 NONE = np.int64(1 << 62)
 GROUP = 4096
@@ -24,6 +25,7 @@ GROUP = 4096
 REMEMBERED, ENTRY = 64 << 20, 300
 #: Text bytes that are encoded at once.
 SLICE = 2 << 20
+LETTER, DIGIT, SIGN = 1, 2, 3
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> bytes:
@@ -149,12 +151,14 @@ class WordEncoder:
     """Ids of a byte-level vocabulary with word ends (word_bpe_49k.json), as 2-byte numbers.
 
     Such a tokenizer drops white space, so that a text's ids are those of its words, one
-    after the other. Each distinct word is encoded once.
+    after the other. Each distinct word of several texts is encoded once, and so is each
+    distinct token of these words.
     """
 
-    SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+|\n")
     #: Control characters and special strings, which only the library handles.
     RARE = regex.compile(rb"[\x00-\x1f\x7f]|\xc2[\x80-\x9f]|<\|")
+    BLANKS = bytes.maketrans(b"\t\n\v\f\r", b" " * 5)
+    SUFFIXES = ("s", "t", "re", "ve", "m", "ll", "d")
 
     def __init__(self, model: bytes):
         from tokenizers import Tokenizer
@@ -169,54 +173,92 @@ class WordEncoder:
         self.inner = np.array([vocabulary[c] for c in characters])
         self.last = np.array([vocabulary[c + "</w>"] for c in characters])
         self.library = Tokenizer.from_str(model.decode())
-        self.recent, self.tokens = Recent(), Recent()
+        self.kinds = _character_kinds()
+        self.recent = Recent()
 
     def learn(self, words: Iterable[bytes]) -> None:
         """Encode those of ``words`` that aren't known yet."""
-        new = self.recent.unknown(set(words))
-        known = self.recent.known
-        rare = [w for w in new if self.RARE.search(w)] if self.RARE.search(b" ".join(new)) else []
-        for w in rare:
-            known[w] = np.array(self.library.encode(w.decode(), add_special_tokens=False).ids, "<u2").tobytes()
-        new = list(new.difference(rare))
-        if not new:
-            return
-        lines = unicodedata.normalize("NFC", b"\n".join(new).decode()).replace("Σ", "σ").lower().split("\n")
-        # Words of letters alone are tokens as they are.
-        plain = {w for w in lines if w.isalpha()}
-        mixed = [i for i, w in enumerate(lines) if w not in plain]
-        tokens = self.SPLIT.findall("".join([lines[i] + "\n" for i in mixed]))
-        unmet = self.tokens.unknown(plain.union(tokens) - {"\n"})
-        ids = self.tokens.known
-        ids.update(self._encode(unmet))
-        known.update((w, ids[line]) for w, line in zip(new, lines, strict=True) if line in plain)
-        word, at = [], 0
-        for t in tokens:
-            if t == "\n":
-                known[new[mixed[at]]] = word[0] if len(word) == 1 else b"".join(word)
-                word, at = [], at + 1
-            else:
-                word.append(ids[t])
-
-    def _encode(self, tokens: set[str]) -> dict[str, bytes]:
-        if not tokens:
-            return {}
-        names = list(tokens)
-        raw = [t.encode() for t in names]
-        lengths = np.array([len(r) for r in raw])
-        data = np.frombuffer(b"".join(raw), np.uint8)
+        if new := list(self.recent.unknown(set(words))):
+            self.recent.known.update(zip(new, self._words(b" ".join(new) + b" ").to_pylist(), strict=True))
+
+    def texts(self, texts: pa.Array, end: int) -> pa.Array:
+        """The ids of whole texts, each with the id ``end`` after them; a null text is empty."""
+        rows = [t or b"" for t in texts.to_pylist()]
+        data = (b" ".join(rows) + b" ").translate(self.BLANKS)
+        to = np.flatnonzero(np.frombuffer(data, np.uint8) == 32) + 1
+        words = _binary(np.concatenate([[0], to]), data).dictionary_encode()
+        distinct, _ = flat(words.dictionary)
+        ids = pa.concat_arrays([self._words(distinct.tobytes()), pa.array([np.array([end], "<u2").tobytes()], pa.large_binary())])
+        after = np.searchsorted(to, np.cumsum([len(r) + 1 for r in rows])) + 1
+        found, offsets = flat(ids.take(pa.array(np.insert(words.indices.to_numpy(), after, len(ids) - 1))))
+        return _binary(offsets[np.concatenate([[0], after + np.arange(1, len(rows) + 1)])], found)
+
+    def _words(self, data: bytes) -> pa.Array:
+        """The ids of each word in ``data``, where a space follows every word."""
+        text = unicodedata.normalize("NFC", data.decode()).replace("Σ", "σ").lower()
+        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        starts = self._starts(codes)
+        kept = self.kinds[codes] > 0
+        sizes = 1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF)
+        places = np.concatenate([[0], np.cumsum(sizes * kept)])
+        content = np.frombuffer(text.encode(), np.uint8)[np.repeat(kept, sizes)]
+        tokens = _binary(np.append(places[starts], places[-1]), content).dictionary_encode()
+        order, ids = self._tokens(tokens.dictionary)
+        found, offsets = flat(ids.take(pa.array(order[tokens.indices.to_numpy()])))
+        ends = np.searchsorted(starts, np.flatnonzero(codes == 32))
+        words = _binary(offsets[np.concatenate([[0], ends])], found)
+        if not (rare := [m.start() for m in self.RARE.finditer(data)]):
+            return words
+        to = np.flatnonzero(np.frombuffer(data, np.uint8) == 32)
+        rare = np.unique(np.searchsorted(to, rare))
+        names = [data[to[i - 1] + 1 if i else 0 : to[i]].decode() for i in rare.tolist()]
+        others = [np.array(self.library.encode(n, add_special_tokens=False).ids, "<u2").tobytes() for n in names]
+        place = np.arange(len(words))
+        place[rare] = len(words) + np.arange(len(rare))
+        return pa.concat_arrays([words, pa.array(others, pa.large_binary())]).take(pa.array(place))
+
+    def _starts(self, codes: np.ndarray) -> np.ndarray:
+        """Where tokens start: runs of letters or of signs, single digits, and the suffixes of words like don't."""
+        kinds = self.kinds[codes]
+        start = kinds > 0
+        start[1:] &= (kinds[1:] != kinds[:-1]) | (kinds[1:] == DIGIT)
+        marks = np.flatnonzero(start & (codes == ord("'")))
+        for suffix in self.SUFFIXES:
+            # A space ends the last word, so that no suffix reaches beyond it.
+            here = marks[codes[np.minimum(marks + 1, len(codes) - 1)] == ord(suffix[0])]
+            if len(suffix) > 1:
+                here = here[codes[np.minimum(here + 2, len(codes) - 1)] == ord(suffix[1])]
+            start[here + 1] = False
+            after = here + 1 + len(suffix)
+            start[after[kinds[after] > 0]] = True
+        return np.flatnonzero(start)
+
+    def _tokens(self, tokens: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """The ids of distinct tokens, and each token's place among them."""
+        data, offsets = flat(tokens)
         symbols = self.inner[data]
-        ends = np.cumsum(lengths) - 1
-        symbols[ends] = self.last[data[ends]]
-        order, found, sizes = self.merges.apply(symbols, lengths)
-        ids, to = found.astype("<u2").tobytes(), (2 * np.cumsum(sizes)).tolist()
-        return {names[i]: ids[lo:hi] for i, lo, hi in zip(order.tolist(), [0, *to], to, strict=False)}
-
-    def texts(self, texts: list[bytes | None]) -> list[bytes]:
-        """The ids of whole texts; none for null."""
-        words = [(t or b"").split() for t in texts]
-        self.learn(set().union(*words))
-        return [b"".join(map(self.recent.known.__getitem__, w)) for w in words]
+        symbols[offsets[1:] - 1] = self.last[data[offsets[1:] - 1]]
+        order, found, sizes = self.merges.apply(symbols, np.diff(offsets))
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        return place, _binary(2 * np.concatenate([[0], np.cumsum(sizes)]), found.astype("<u2"))
+
+
+def _binary(offsets: np.ndarray, data: bytes | np.ndarray) -> pa.Array:
+    """The values that lie one after another in ``data``, from each of ``offsets`` to the next."""
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)])
+
+
+def _character_kinds() -> np.ndarray:
+    """For each code point: 0 for white space, or whether it is a letter, a digit or another sign."""
+    kinds = np.full(0x110000, SIGN, np.uint8)
+    # Surrogates stand for no character.
+    for lo, hi in ((0, 0xD800), (0xE000, 0x110000)):
+        characters = "".join(map(chr, range(lo, hi)))
+        for kind, pattern in ((0, r"\s+"), (LETTER, r"\p{L}+"), (DIGIT, r"\p{N}+")):
+            for run in regex.finditer(pattern, characters):
+                kinds[lo + run.start() : lo + run.end()] = kind
+    return kinds
 
 
 class Pieces:
