@@ -78,6 +78,24 @@ def test_a_batch_meets_the_stored_rows_in_one_shuffle(spark, scratch, monkeypatc
     assert plans["rows"].count("hashpartitioning") == 1
 
 
+def test_rejects_are_sought_only_where_files_hold_nulls(spark, scratch, monkeypatch):
+    plans, write = {}, storage.write_once
+
+    def noted(df, target, **options):
+        plans[target.rsplit("/", 1)[-1]] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, target, **options)
+
+    monkeypatch.setattr(storage, "write_once", noted)
+    # Sessions invented for the test; one has no id.
+    spark.createDataFrame([_session(1), _session(None)], SESSIONS_SCHEMA).write.parquet(f"{scratch}/raw")
+    store = KeyedStore(spark, f"{scratch}/store", SESSIONS)
+    store.apply("b", spark.read.parquet(f"{scratch}/raw"))
+    assert [r.reason for r in store.quarantine().collect()] == ["missing website_session_id"]
+    # One read for the rejects, by the files' own count of NULLs, and one of the rows just written.
+    assert plans["quarantine"].count("FileScan") == 2
+    assert "Or(IsNull(website_session_id),IsNull(created_at))" in plans["quarantine"]
+
+
 def test_incremental_facts_match_full_build(spark, scratch):
     t = edge.tables(spark)
     sessions, views, orders = t.sessions, t.pageviews, t.orders

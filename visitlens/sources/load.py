@@ -24,6 +24,8 @@ rows per key.
 
 from __future__ import annotations
 
+import functools
+import operator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,7 +88,8 @@ def check_rows(raw: DataFrame, name: str) -> Checked:
         if f.name in present:
             src = raw[f.name]
             typed = src.try_cast(f.dataType)
-            problems.append(F.when(src.isNotNull() & typed.isNull(), F.lit(f"unreadable {f.name}")))
+            if raw.schema[f.name].dataType != f.dataType:
+                problems.append(F.when(src.isNotNull() & typed.isNull(), F.lit(f"unreadable {f.name}")))
         else:
             typed = F.lit(None).cast(f.dataType)
         typed_cols.append(typed.alias(f.name))
@@ -101,7 +104,11 @@ def check_rows(raw: DataFrame, name: str) -> Checked:
     staged = staged.withColumn("_reason", reason).drop(*[f"_p{i}" for i in range(len(problems))])
     names = [f.name for f in schema.fields]
     typed = staged.where(F.col("_reason").isNull()).select(*names, "_raw", "_source_file")
-    rejected = staged.where(F.col("_reason").isNotNull()).select(
+    bad = F.col("_reason").isNotNull()
+    if not problems:
+        # Files know which of their parts hold NULLs, so that the others aren't read for this.
+        bad = functools.reduce(operator.or_, [F.col(c).isNull() for c in REQUIRED[name]])
+    rejected = staged.where(bad).select(
         F.col("_reason").alias("reason"), F.to_json("_raw").alias("raw"), F.col("_source_file").alias("source_file")
     )
     return Checked(typed, rejected)

@@ -121,7 +121,10 @@ class KeyedStore:
             F.lit(CONFLICT).alias("reason"), F.to_json(F.struct(*names)).alias("raw"), F.lit(None).cast("string").alias("source_file")
         )
         bad_keys = self.conflicted(before=seq).unionByName(conflicts)
-        quarantined = checked.rejected.unionByName(conflicting_rows(checked.typed, bad_keys, key)).unionByName(withdrawn)
+        quarantined = checked.rejected.unionByName(withdrawn)
+        # Most batches meet no conflict, and then their rows aren't read again to look for it.
+        if not bad_keys.isEmpty():
+            quarantined = quarantined.unionByName(conflicting_rows(checked.typed, bad_keys, key))
         storage.write_once(quarantined, f"{folder}/quarantine")
         storage.create_text(self.spark, f"{folder}/{APPLIED}", batch_id)
         return True
