@@ -16,7 +16,7 @@ import pytest
 from odd_rows import LONG, ODD
 from pyspark.sql import functions as F
 
-from visitlens.llm import merge_dropout, near_duplicates, packing, repeated_passages, shared, text_likelihood, token_counts, vocabulary
+from visitlens.llm import merge_dropout, near_duplicates, packing, repeated_passages, shared, subwords, text_likelihood, token_counts, vocabulary
 from visitlens.llm.line_quality import LineField, fit_field, line_features, quality
 from visitlens.llm.subwords import vocabulary_file, word_encoder
 
@@ -114,6 +114,21 @@ def test_dropout_varies_a_word_within_a_text(documents):
     assert len(words) > 20 and 0.1 < max(words.values()) / 2000 < 0.9
 
 
+def test_occurrences_that_pass_over_the_same_merges_are_merged_once():
+    table = subwords.pieces(vocabulary_file(merge_dropout.MODEL))
+    symbols = table.symbols(pa.array([b" international", b" a"]))
+    word, keys = np.arange(4000) % 2, np.arange(4000, dtype=np.uint64)
+
+    def varied(word, keys):
+        found, sizes, result = table.merges.vary(*symbols, word, keys, 0.1)
+        rows = np.split(found, np.cumsum(sizes)[:-1])
+        return [rows[i].tolist() for i in result], len(rows)
+
+    together, merged = varied(word, keys)
+    assert together[:100] == [varied(word[[i]], keys[[i]])[0][0] for i in range(100)]
+    assert len(set(map(tuple, together))) <= merged < 500
+
+
 def test_packing_places_every_token_once(odd):
     from tokenizers import Tokenizer
 

@@ -9,7 +9,6 @@ and the turn, never on the machine or the order of rows: a repeated run gives th
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,70 +16,28 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlens.llm.subwords import SLICE, Pieces, Recent, pieces, pretokens, skipped, vocabulary_file
+from visitlens.llm.subwords import SLICE, binary, pieces, vocabulary_file
 from visitlens.llm.texts import flat, mix, parts
 
 MODEL = "piece_bpe_32k.model"
 SKIP = 0.1
 
-#: Words with their usual piece ids and their number of symbols.
-_usual = Recent()
 
+def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The parts of texts that no piece reaches across, and each text's first (with the end).
 
-def _encode(table: Pieces, words: list[bytes], keys: np.ndarray | None = None, skip: float = 0.0) -> list[tuple[bytes, int]]:
-    """Each word's piece ids, 2 bytes each, and the number of symbols they were merged from."""
-    symbols, lengths = table.symbols([w.decode() for w in words])
-    order, found, sizes = table.merges.apply(symbols, lengths, keys, skip)
-    ids, to = found.astype("<u2").tobytes(), (2 * np.cumsum(sizes)).tolist()
-    out: list = [None] * len(words)
-    for i, n, lo, hi in zip(order.tolist(), lengths[order].tolist(), [0, *to], to, strict=False):
-        out[i] = ids[lo:hi], n
-    return out
-
-
-def _patterns(keys: np.ndarray, symbols: np.ndarray, skip: float) -> np.ndarray:
-    """The turns at which each word passes over a merge, one bit each; a long word's key stands for its own."""
-    # Each merge brings up to two new pairs, so that a word has fewer turns than three times its symbols.
-    turns = 3 * (symbols - 1)
-    short = turns < 64
-    found, live = np.where(short, np.uint64(0), keys), np.flatnonzero(short)
-    for turn in range(63):
-        live = live[turns[live] > turn]
-        found[live] |= skipped(keys[live], turn, skip).astype(np.uint64) << np.uint64(turn)
-    return found
-
-
-def _varied(table: Pieces, tokens: list[bytes], keys: np.ndarray, skip: float) -> list[bytes]:
-    """The piece ids of each token, merged with dropout by its own key.
-
-    Tokens that pass over none of their merges have the word's usual pieces. Of the others,
-    equal words that pass over the same turns are merged once.
+    A part is a word with the spaces before it. A text counts as if it began with a space, as
+    SentencePiece takes it, unless it is empty.
     """
-    names = list(set(tokens))
-    if new := list(_usual.unknown(set(names))):
-        _usual.known.update(zip(new, _encode(table, new), strict=True))
-    usual = [_usual.known[w] for w in names]
-    word = np.fromiter(map(dict(zip(names, range(len(names)), strict=True)).__getitem__, tokens), np.int64, len(tokens))
-    out = [usual[i][0] for i in word.tolist()]
-    symbols = np.array([n for _, n in usual], np.int64)
-    merges = (symbols - np.array([len(ids) // 2 for ids, _ in usual], np.int64))[word]
-    rows, live, turn = [np.zeros(0, np.int64)], np.flatnonzero(merges), 0
-    while skip and len(live):
-        passed = skipped(keys[live], turn, skip)
-        rows.append(live[passed])
-        turn += 1
-        live = live[~passed]
-        live = live[merges[live] > turn]
-    at = np.concatenate(rows)
-    if len(at):
-        pattern = _patterns(keys[at], symbols[word[at]], skip)
-        order = np.lexsort((pattern, word[at]))
-        at, pattern = at[order], pattern[order]
-        new = np.append(True, (word[at[1:]] != word[at[:-1]]) | (pattern[1:] != pattern[:-1]))
-        found = _encode(table, [tokens[i] for i in at[new].tolist()], keys[at[new]], skip)
-        for i, k in zip(at.tolist(), (np.cumsum(new) - 1).tolist(), strict=True):
-            out[i] = found[k][0]
-    return out
+    data, offsets = flat(texts)
+    begins = np.flatnonzero(np.diff(offsets))
+    data = np.insert(data, offsets[begins], 32)
+    edges = offsets + np.concatenate([[0], np.cumsum(np.diff(offsets) > 0)])
+    start = data == 32
+    start[1:] &= data[:-1] != 32
+    start[edges[begins]] = True
+    starts = np.flatnonzero(start)
+    return binary(np.append(starts, len(data)), data), np.searchsorted(starts, edges)
 
 
 def encode(documents: DataFrame, *, seed: int = 1, skip: float = SKIP, folder: str | None = None) -> DataFrame:
@@ -94,14 +51,14 @@ def encode(documents: DataFrame, *, seed: int = 1, skip: float = SKIP, folder: s
         table = pieces(model.value)
         for part in parts(batches, SLICE):
             ids = part.column("doc_id").fill_null(0).to_numpy().astype(np.uint64)
-            words = [pretokens(t) for t in part.column("text").to_pylist()]
-            ends = np.cumsum([0, *map(len, words)])
-            places = np.arange(ends[-1]) - np.repeat(ends[:-1], np.diff(ends))
-            keys = mix(np.repeat(mix(mix(ids) + np.uint64(seed)), np.diff(ends)) + places.astype(np.uint64))
-            found = _varied(table, list(chain.from_iterable(words)), keys, skip)
-            out = [b"".join(found[lo:hi]) for lo, hi in zip(ends.tolist(), ends[1:].tolist(), strict=False)]
-            offsets = pa.array(np.cumsum([0, *map(len, out)]) // 2, pa.int32())
-            values = pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(out), "<u2").astype(np.int32)))
+            tokens, first = _tokens(part.column("text"))
+            places = np.arange(len(tokens)) - np.repeat(first[:-1], np.diff(first))
+            keys = mix(np.repeat(mix(mix(ids) + np.uint64(seed)), np.diff(first)) + places.astype(np.uint64))
+            words = tokens.dictionary_encode()
+            found, sizes, result = table.merges.vary(*table.symbols(words.dictionary), words.indices.to_numpy(), keys, skip)
+            spelt = pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]), found.astype(np.int32)).take(pa.array(result))
+            offsets = spelt.offsets.to_numpy()[first].astype(np.int32)
+            values = pa.ListArray.from_arrays(offsets, spelt.values)
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("text"), values], ["doc_id", "text", "pieces"])
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -72,30 +72,36 @@ class Merges:
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return np.where(self.keys[at] == keys, self.values[at], NONE)
 
-    def apply(self, symbols: np.ndarray, lengths: np.ndarray, keys: np.ndarray | None = None, skip: float = 0.0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Merge the words that lie one after another in ``symbols``.
+    def _tables(self, symbols: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The words that lie one after another in ``symbols``, shorter ones first: some words' places and a row of symbols for each.
 
-        Returns the words' order in the result, the symbols left, and how many each has.
-        With ``skip``, that share of candidate merges is passed over when its turn comes;
-        a hash of the word's key and the turn decides.
+        A row's last column is never a symbol, so that every symbol has a next one to look at.
         """
         order = np.argsort(lengths, kind="stable")
         starts = np.cumsum(lengths) - lengths
-        found, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for lo in range(0, len(order), GROUP):
             rows = order[lo : lo + GROUP]
             columns = np.arange(lengths[rows].max())
             inside = columns < lengths[rows][:, None]
             table = np.full((len(rows), len(columns) + 1), -1, np.int64)
             table[:, :-1][inside] = symbols[(starts[rows][:, None] + columns)[inside]]
-            self._merge(table, None if keys is None else keys[rows], skip)
+            yield rows, table
+
+    def apply(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Merge the words that lie one after another in ``symbols``.
+
+        Returns the words' order in the result, the symbols left, and how many each has.
+        """
+        order, found, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for rows, table in self._tables(symbols, lengths):
+            self._merge(table)
+            order.append(rows)
             found.append(table[table >= 0])
             sizes.append((table >= 0).sum(1))
-        return order, np.concatenate(found), np.concatenate(sizes)
+        return np.concatenate(order), np.concatenate(found), np.concatenate(sizes)
 
-    def _merge(self, table: np.ndarray, keys: np.ndarray | None, skip: float) -> None:
-        # A row's last column is never a symbol, so that every symbol has a next one to look at.
-        rows, work, turn = np.arange(len(table)), table.copy(), 0
+    def _merge(self, table: np.ndarray) -> None:
+        rows, work = np.arange(len(table)), table.copy()
         table[:] = -1
         agenda = self._find(work[:, :-1], work[:, 1:])
         while len(rows):
@@ -105,32 +111,61 @@ class Merges:
             if not more.all():
                 table[rows[~more], : work.shape[1]] = work[~more]
                 rows, work, agenda, at, best = rows[more], work[more], agenda[more], at[more], best[more]
-                if skip:
-                    keys = keys[more]
                 if not len(rows):
                     return
-            each = np.arange(len(rows))
-            merged = best & 0xFFFFFFFF
-            if skip:
-                passed = skipped(keys, turn, skip)
+            work, agenda = self._next(work, agenda, at, best & 0xFFFFFFFF)
+
+    def _next(self, work: np.ndarray, agenda: np.ndarray, at: np.ndarray, merged: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and their agendas, one column shorter, after the symbols ``at`` and next to it became ``merged``."""
+        each = np.arange(len(work))
+        work[each, at] = merged
+        work, agenda = _without(work, at + 1), _without(agenda, at)
+        agenda[each, at] = self._find(merged, work[each, at + 1])
+        before = at > 0
+        left = at[before] - 1
+        agenda[each[before], left] = self._find(work[each[before], left], merged[before])
+        return work, agenda
+
+    def vary(self, symbols: np.ndarray, lengths: np.ndarray, word: np.ndarray, keys: np.ndarray, skip: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Merge every occurrence of the words in ``symbols``; ``word`` tells each occurrence's word.
+
+        Each passes over a share of ``skip`` of its merges when their turn comes, by a hash of its
+        key and the turn. Those that have passed over the same merges so far are merged as one.
+        Returns the symbols left, how many each result has, and each occurrence's result.
+        """
+        found, sizes, result, done = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], np.empty(len(word), np.int64), 0
+        order, ends = np.argsort(word, kind="stable"), np.cumsum(np.bincount(word, minlength=len(lengths)))
+        for rows, work in self._tables(symbols, lengths):
+            times = np.diff(ends, prepend=0)[rows]
+            owner = np.repeat(np.arange(len(rows)), times)
+            live = order[np.arange(len(owner)) + np.repeat(ends[rows] - np.cumsum(times), times)]
+            agenda, turn = self._find(work[:, :-1], work[:, 1:]), 0
+            while len(work):
+                at = agenda.argmin(1)
+                best = agenda[np.arange(len(work)), at]
+                if (over := best == NONE).any():
+                    left = work[over]
+                    found.append(left[left >= 0])
+                    sizes.append((left >= 0).sum(1))
+                    ended, place = over[owner], np.cumsum(over) - 1
+                    result[live[ended]] = done + place[owner[ended]]
+                    done += len(left)
+                    live, owner = live[~ended], owner[~ended]
+                passed = skipped(keys[live], turn, skip)
                 turn += 1
-                agenda[each[passed], at[passed]] = NONE
-                each, at, merged = each[~passed], at[~passed], merged[~passed]
-                if not len(each):
-                    continue
-            few = np.arange(len(each))
-            now, then = (work[each], agenda[each]) if skip else (work, agenda)
-            now[few, at] = merged
-            now, then = _without(now, at + 1), _without(then, at)
-            then[few, at] = self._find(merged, now[few, at + 1])
-            before = at > 0
-            left = at[before] - 1
-            then[few[before], left] = self._find(now[few[before], left], merged[before])
-            if skip:
-                work[each, :-1], agenda[each, :-1] = now, then
-                work[each, -1], agenda[each, -1] = -1, NONE
-            else:
+                passing = np.bincount(owner[passed], minlength=len(work))
+                merging = np.flatnonzero(np.bincount(owner, minlength=len(work)) > passing)
+                passing = np.flatnonzero(passing)
+                place = np.empty((2, len(work)), np.int64)
+                place[0, merging], place[1, passing] = np.arange(len(merging)), len(merging) + np.arange(len(passing))
+                owner = place[passed.astype(np.int64), owner]
+                now, then = self._next(work[merging], agenda[merging], at[merging], best[merging] & 0xFFFFFFFF)
+                if len(passing):
+                    agenda[passing, at[passing]] = NONE
+                    now = np.concatenate([np.pad(now, ((0, 0), (0, 1)), constant_values=-1), work[passing]])
+                    then = np.concatenate([np.pad(then, ((0, 0), (0, 1)), constant_values=NONE), agenda[passing]])
                 work, agenda = now, then
+        return np.concatenate(found), np.concatenate(sizes), result
 
 
 def _without(table: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -186,12 +221,12 @@ class WordEncoder:
         rows = [t or b"" for t in texts.to_pylist()]
         data = (b" ".join(rows) + b" ").translate(self.BLANKS)
         to = np.flatnonzero(np.frombuffer(data, np.uint8) == 32) + 1
-        words = _binary(np.concatenate([[0], to]), data).dictionary_encode()
+        words = binary(np.concatenate([[0], to]), data).dictionary_encode()
         distinct, _ = flat(words.dictionary)
         ids = pa.concat_arrays([self._words(distinct.tobytes()), pa.array([np.array([end], "<u2").tobytes()], pa.large_binary())])
         after = np.searchsorted(to, np.cumsum([len(r) + 1 for r in rows])) + 1
         found, offsets = flat(ids.take(pa.array(np.insert(words.indices.to_numpy(), after, len(ids) - 1))))
-        return _binary(offsets[np.concatenate([[0], after + np.arange(1, len(rows) + 1)])], found)
+        return binary(offsets[np.concatenate([[0], after + np.arange(1, len(rows) + 1)])], found)
 
     def _words(self, data: bytes) -> pa.Array:
         """The ids of each word in ``data``, where a space follows every word."""
@@ -202,11 +237,11 @@ class WordEncoder:
         sizes = 1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF)
         places = np.concatenate([[0], np.cumsum(sizes * kept)])
         content = np.frombuffer(text.encode(), np.uint8)[np.repeat(kept, sizes)]
-        tokens = _binary(np.append(places[starts], places[-1]), content).dictionary_encode()
+        tokens = binary(np.append(places[starts], places[-1]), content).dictionary_encode()
         order, ids = self._tokens(tokens.dictionary)
         found, offsets = flat(ids.take(pa.array(order[tokens.indices.to_numpy()])))
         ends = np.searchsorted(starts, np.flatnonzero(codes == 32))
-        words = _binary(offsets[np.concatenate([[0], ends])], found)
+        words = binary(offsets[np.concatenate([[0], ends])], found)
         if not (rare := [m.start() for m in self.RARE.finditer(data)]):
             return words
         to = np.flatnonzero(np.frombuffer(data, np.uint8) == 32)
@@ -241,10 +276,10 @@ class WordEncoder:
         order, found, sizes = self.merges.apply(symbols, np.diff(offsets))
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
-        return place, _binary(2 * np.concatenate([[0], np.cumsum(sizes)]), found.astype("<u2"))
+        return place, binary(2 * np.concatenate([[0], np.cumsum(sizes)]), found.astype("<u2"))
 
 
-def _binary(offsets: np.ndarray, data: bytes | np.ndarray) -> pa.Array:
+def binary(offsets: np.ndarray, data: bytes | np.ndarray) -> pa.Array:
     """The values that lie one after another in ``data``, from each of ``offsets`` to the next."""
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)])
 
@@ -280,7 +315,7 @@ class Pieces:
         self.merges = Merges(
             (ids[p[:k]], ids[p[k:]], i, order[i]) for p, i in ids.items() for k in range(1, len(p)) if p[:k] in ids and p[k:] in ids
         )
-        self.of_byte = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        self.of_byte = np.array([self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
         self.of_character = np.full(0x110000, -1, np.int32)
         for p, i in ids.items():
             if len(p) == 1:
@@ -290,26 +325,19 @@ class Pieces:
         self.content = [b""] * n
         for i in plain:
             self.content[i] = names[i].replace(self.SPACE, " ").encode()
-        for b, i in enumerate(self.of_byte):
+        for b, i in enumerate(self.of_byte.tolist()):
             self.content[i] = bytes([b])
 
-    def symbols(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The single characters of " " + word for each word, and how many symbols each has."""
-        text = " " + " ".join(words)
-        lengths = np.array([len(w) + 1 for w in words])
-        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-        ids = self.of_character[codes].astype(np.int64)
-        if (unknown := np.flatnonzero(ids < 0)).size:
-            code = codes[unknown]
-            times = np.ones(len(codes), np.int64)
-            times[unknown] = 1 + (code > 0x7F) + (code > 0x7FF) + (code > 0xFFFF)
-            first = (np.cumsum(times) - times)[unknown]
-            lengths = np.add.reduceat(times, np.cumsum(lengths) - lengths)
-            ids = np.repeat(ids, times)
-            for c in np.unique(code):
-                for k, b in enumerate(chr(c).encode()):
-                    ids[first[code == c] + k] = self.of_byte[b]
-        return ids, lengths
+    def symbols(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The single characters of all words, each with the space before it, and how many symbols each has."""
+        data, offsets = flat(words)
+        first = (data & 0xC0) != 0x80
+        codes = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+        ids = self.of_character[codes][np.cumsum(first) - 1].astype(np.int64)
+        # Characters without a piece are spelled in bytes.
+        kept = first | (ids < 0)
+        ids = np.where(ids < 0, self.of_byte[data], ids)[kept]
+        return ids, np.diff(np.concatenate([[0], np.cumsum(kept)])[offsets])
 
 
 @lru_cache(maxsize=2)
